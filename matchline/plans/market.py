@@ -56,3 +56,15 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate spread percentiles per season."""
     t = Tables(spark, data_dir)
     return quotes.approx_spread_quantiles(t.line_quotes, t.schedules)
+
+
+def quote_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct quotes the feed validation quarantines, per failed check."""
+    t = Tables(spark, data_dir)
+    checked = quotes.quote_checks(t.line_quotes, t.schedules, t.sportsbooks)
+    failed = checked.where(F.size("failed_checks") > 0).select(
+        F.explode("failed_checks").alias("failed_check"), "quote_id"
+    )
+    return failed.groupBy("failed_check").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("quote_id").alias("n_quotes")
+    )

@@ -3,7 +3,7 @@
 Each table is one Parquet dataset ``<folder>/<name>.parquet`` (a file or a
 directory of files).  The feeds are read with explicit schemas so a drifting
 producer fails loudly at the scan instead of deep inside a job; the small
-reference tables are read with their stored schema.
+dimension tables are read with their stored schema.
 """
 
 from __future__ import annotations

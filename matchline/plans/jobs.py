@@ -12,10 +12,12 @@ import os
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchline.functions.columns import hit, log_loss_term
 from matchline.operators import features as feat
+from matchline.operators import grouped_logit as glogit
 from matchline.operators import model as mdl
 from matchline.operators import quotes
 from matchline.plans import modeling
@@ -198,72 +200,84 @@ def score_upcoming_games(spark: SparkSession, data_dir: str, season: int = DEFAU
     return picks.join(unplayed, "game_id", "left_semi").orderBy("season", "week", "game_id")
 
 
+def _fold_metrics(scored: DataFrame, group: str) -> DataFrame:
+    y, p = F.col("home_win"), F.col("p_home")
+    return scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(hit(y, p)).alias("accuracy"),
+        F.avg(log_loss_term(y, p)).alias("log_loss"),
+    )
+
+
+def _counts_frame(spark: SparkSession, models: dict, name: str, dtype: str) -> DataFrame:
+    return spark.createDataFrame([(k[0], m.n) for k, m in models.items()], f"{name} {dtype}, n_train bigint")
+
+
 def rolling_season_backtest(spark: SparkSession, data_dir: str, first: int = 2012, last: int = DEFAULT_END,
                             start: int = DEFAULT_START) -> DataFrame:
     """Walk-forward: for each season S, fit on all earlier seasons and score S.
 
-    The frame is checkpointed once; each fit is a distributed MLlib fit on a
-    season filter of it.  Seasons with no earlier rows or no rows of their own
-    are skipped.
+    All folds are fitted together: each training row is expanded into the
+    folds it belongs to (every later season up to ``last``) and one grouped
+    Newton solve fits every fold per pass over the data.  Seasons with no
+    earlier rows, no rows of their own, or a single label in training are
+    left out.
     """
     t = Tables(spark, data_dir)
     frame = feat.training_frame(t.schedules, t.betting_lines, t.teams, start, last).checkpoint()
-    present = sorted(r["season"] for r in frame.select("season").distinct().collect())
-    parts = []
-    for s in range(int(first), int(last) + 1):
-        if s not in present or not any(p < s for p in present):
-            continue
-        train = frame.where(F.col("season") < s)
-        test = frame.where(F.col("season") == s)
-        model = mdl.fit(train)
-        m = mdl.evaluate(mdl.score(model, test, keep=["home_win"]))
-        parts.append(m.select(F.lit(s).alias("season"), F.lit(model.n_train).cast("bigint").alias("n_train"),
-                              F.col("n_rows").alias("n_test"), "accuracy", "log_loss"))
-    return _union_or_empty(spark, parts, "season int, n_train bigint, n_test bigint, accuracy double, log_loss double")
+    folds = F.sequence(F.greatest(F.col("season") + 1, F.lit(int(first))), F.lit(int(last)))
+    train = frame.where(F.col("season") < int(last)).withColumn("fold", F.explode(folds))
+    models = glogit.fit_grouped(train, ["fold"], feat.FEATURES)
+    test = frame.where(F.col("season").between(int(first), int(last))).withColumn("fold", F.col("season"))
+    scored = glogit.score_grouped(test, models, ["fold"], feat.FEATURES, keep=["fold", "home_win"])
+    metrics = _fold_metrics(scored, "fold").join(_counts_frame(spark, models, "fold", "int"), "fold")
+    return metrics.select(
+        F.col("fold").alias("season"), "n_train", F.col("n_rows").alias("n_test"), "accuracy", "log_loss"
+    )
+
+
+def regularization_sweep(spark: SparkSession, data_dir: str, cs=modeling.SWEEP_C) -> DataFrame:
+    """Holdout metrics and weight norm for several regularisation strengths, fitted together."""
+    frame = modeling.split_frame(spark, data_dir).checkpoint()
+    grid = F.explode(F.array(*[F.lit(float(c)) for c in cs]))
+    train = frame.where(F.col("split") == mdl.TRAIN).withColumn("c", grid)
+    models = glogit.fit_grouped(train, ["c"], feat.FEATURES, C={(float(c),): float(c) for c in cs})
+    val = frame.where(F.col("split") == mdl.VALIDATION).withColumn("c", grid)
+    scored = glogit.score_grouped(val, models, ["c"], feat.FEATURES, keep=["c", "home_win"])
+    norms = spark.createDataFrame([(k[0], glogit.weight_norm(m)) for k, m in models.items()],
+                                  "c double, l2_norm double")
+    return _fold_metrics(scored, "c").join(norms, "c").select("c", "accuracy", "log_loss", "l2_norm")
 
 
 def train_per_league(spark: SparkSession, data_dir: str, val_years: int = DEFAULT_VAL_YEARS,
                      min_seasons: int = 3) -> DataFrame:
-    """One model per league, each with its own holdout of its last seasons.
+    """One model per league, each holding out its own last seasons, all fitted together.
 
     Leagues with fewer than ``min_seasons`` seasons, or whose training rows
-    hold a single label, are skipped.  The league list is a small aggregate.
+    hold a single label, are skipped.  The (league, season) table used for the
+    holdout has one row per league season.
     """
     t = Tables(spark, data_dir)
     lo, hi = season_bounds(t.schedules)
     frame = feat.training_frame(t.schedules, t.betting_lines, t.teams, lo, hi)
     leagues = canonical.schedule(t.schedules).select("game_id", "league")
-    frame = frame.join(leagues, "game_id", "left").checkpoint()
-    stats = (
-        frame.groupBy("league")
-        .agg(F.count_distinct("season").alias("n_seasons"))
-        .where(F.col("n_seasons") >= min_seasons)
-        .collect()
+    frame = frame.join(leagues, "game_id", "left")
+    seasons = frame.select("league", "season").distinct()
+    w = Window.partitionBy("league").orderBy(F.desc("season"))
+    ranked = seasons.select(
+        "league", "season",
+        F.row_number().over(w).alias("_recency"),
+        F.count(F.lit(1)).over(Window.partitionBy("league")).alias("_n_seasons"),
+    )
+    tagged = frame.join(ranked, ["league", "season"]).where(F.col("_n_seasons") >= min_seasons).withColumn(
+        "split", F.when(F.col("_recency") <= val_years, F.lit(mdl.VALIDATION)).otherwise(F.lit(mdl.TRAIN))
+    ).checkpoint()
+    models = glogit.fit_grouped(tagged.where(F.col("split") == mdl.TRAIN), ["league"], feat.FEATURES)
+    val = tagged.where(F.col("split") == mdl.VALIDATION)
+    scored = glogit.score_grouped(val, models, ["league"], feat.FEATURES, keep=["league", "home_win"])
+    return _fold_metrics(scored, "league").join(_counts_frame(spark, models, "league", "string"), "league").select(
+        "league", "n_train", F.col("n_rows").alias("n_val"), "accuracy", "log_loss"
     )
-    parts = []
-    for row in sorted(stats, key=lambda r: r["league"] or ""):
-        league_rows = frame.where(F.col("league") == row["league"])
-        split = mdl.with_split(league_rows, val_years)
-        train = split.where(F.col("split") == mdl.TRAIN)
-        labels = train.agg(F.min("home_win").alias("lo"), F.max("home_win").alias("hi")).first()
-        if labels["lo"] is None or labels["lo"] == labels["hi"]:
-            continue
-        model = mdl.fit(train)
-        val = split.where(F.col("split") == mdl.VALIDATION)
-        m = mdl.evaluate(mdl.score(model, val, keep=["home_win"]))
-        parts.append(m.select(F.lit(row["league"]).alias("league"),
-                              F.lit(model.n_train).cast("bigint").alias("n_train"),
-                              F.col("n_rows").alias("n_val"), "accuracy", "log_loss"))
-    return _union_or_empty(spark, parts, "league string, n_train bigint, n_val bigint, accuracy double, log_loss double")
-
-
-def _union_or_empty(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def ingest_line_quotes(spark: SparkSession, data_dir: str, table_path: str, quarantine_path: str) -> DataFrame:

@@ -142,26 +142,3 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted versus observed home-win rate by probability band on the holdout."""
     scored, _ = _validation_scores(spark, data_dir)
     return mdl.calibration(scored)
-
-
-def regularization_sweep(spark: SparkSession, data_dir: str, cs: Sequence[float] = SWEEP_C) -> DataFrame:
-    """Holdout metrics and weight norm for several regularisation strengths.
-
-    The split frame is checkpointed once and every fit reads it.
-    """
-    frame = split_frame(spark, data_dir).checkpoint()
-    train = frame.where(F.col("split") == mdl.TRAIN)
-    val = frame.where(F.col("split") == mdl.VALIDATION)
-    parts = []
-    for c in cs:
-        model = mdl.fit(train, C=float(c))
-        metrics = mdl.evaluate(mdl.score(model, val, keep=["home_win"]))
-        parts.append(
-            metrics.select(
-                F.lit(float(c)).alias("c"), "accuracy", "log_loss", F.lit(mdl.l2_norm(model)).alias("l2_norm")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -2,7 +2,7 @@
 
 The feed is the largest table and is skewed: one game can hold a tenth of all
 quotes and a few books most of them.  So every "latest / earliest quote per
-key" is a hash aggregate of ``max``/``min`` over a struct whose leading fields
+key" is a grouped ``max``/``min`` over a struct whose leading fields
 are the ordering keys - partial aggregation reduces each key to one row per
 map task before the shuffle - never a window sort over a whole key.  Redelivered
 copies repeat the whole row, so ``max``/``min`` are unaffected by them and only
@@ -77,16 +77,22 @@ def consensus_closing_line(closing: DataFrame) -> DataFrame:
 def line_movement(quotes: DataFrame) -> DataFrame:
     """Opening and closing usable spread per game across all books.
 
-    The distinct counts are planned by Spark as an expand + two-level
-    aggregate keyed by (game, quote) first, which spreads a hot game's quotes
-    over many tasks.
+    Two levels of plain aggregation: per (game, book) the first and last quote
+    and the distinct quote count (a single distinct aggregate, planned as a
+    two-phase aggregate keyed by (game, book, quote) - no row expansion), then
+    per game the earliest first, the latest last, the summed counts and the
+    number of books.  A hot game is spread over its books in the first level.
     """
-    u = usable_pre_game(quotes)
-    agg = u.groupBy("game_id").agg(
+    per_book = usable_pre_game(quotes).groupBy("game_id", "book_id").agg(
         F.min(F.struct("quoted_at", "quote_id", "spread_home")).alias("o"),
         F.max(F.struct("quoted_at", "quote_id", "spread_home")).alias("c"),
-        F.count_distinct("quote_id").alias("n_quotes"),
-        F.count_distinct("book_id").alias("n_books"),
+        F.count_distinct("quote_id").alias("n"),
+    )
+    agg = per_book.groupBy("game_id").agg(
+        F.min("o").alias("o"),
+        F.max("c").alias("c"),
+        F.sum("n").alias("n_quotes"),
+        F.count(F.lit(1)).alias("n_books"),
     )
     return agg.select(
         "game_id",

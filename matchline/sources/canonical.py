@@ -122,7 +122,7 @@ def lines_one_per_game(lines: DataFrame) -> DataFrame:
     """Exactly one line per ``game_id`` (exact text), resolving repeats and corrections.
 
     The kept row is the latest ``updated_at``, then the smallest spread, then
-    the smallest favourite, NULLs last in each.  This is a hash aggregate of
+    the smallest favourite, NULLs last in each.  This is a grouped aggregate of
     ``min(struct(order keys, payload))``: partial aggregation collapses repeats
     map-side, so a game with many lines cannot overload one task the way a
     window sort would.

@@ -125,7 +125,11 @@ def _team_order(by_season: bool):
 
 
 def recent_form_columns(by_season: bool = False, window: int = FORM_WINDOW) -> list[Column]:
-    """Mean win and margin over the team's previous ``window`` sides (0.0 when none)."""
+    """Mean win and margin over the team's previous ``window`` sides (0.0 when none).
+
+    Single-window form, partitioned by team (or team-season).  ``side_history``
+    computes the same values with team history split into yearly chunks.
+    """
     trailing = _team_order(by_season).rowsBetween(-window, -1)
     return [
         F.coalesce(F.avg("win").over(trailing), F.lit(0.0)).alias(f"recent_win_pct_{window}"),
@@ -139,17 +143,91 @@ def rest_days_column(by_season: bool = False, default: int = FIRST_GAME_REST_DAY
     The default applies before the floor at 0 (``greatest(NULL, 0)`` would be 0).
     """
     prev = F.lag("game_dt").over(_team_order(by_season))
+    return _rest_from(prev, default)
+
+
+def _rest_from(prev: Column, default: int) -> Column:
     days = F.coalesce(whole_days_between(prev, F.col("game_dt")), F.lit(default))
     return F.greatest(days, F.lit(0)).cast("double").alias("days_rest")
 
 
-def side_history(log: DataFrame, by_season: bool = False) -> DataFrame:
-    """Form and rest of every side: one shuffle by team, one Window node."""
-    return log.select(
+# Chunk of a side inside its team's history: the calendar year of its event
+# time, undated sides last.  Chunks are monotone in the side order.
+_UNDATED_CHUNK = 9999
+
+
+def side_history(
+    log: DataFrame,
+    by_season: bool = False,
+    window: int = FORM_WINDOW,
+    default: int = FIRST_GAME_REST_DAYS,
+) -> DataFrame:
+    """Form and rest of every side, with a team's history split into chunks.
+
+    A team's sides are partitioned by (team, chunk) - the season for
+    season-scoped history, the calendar year of the game otherwise - so one
+    team with a long history never lands in a single task.  Within a chunk, a
+    trailing window gives the partial sums.  The first ``window`` sides of a
+    chunk also need the sides just before it.  Those are the last ``window``
+    sides of the team's previous ``window`` chunks, since each chunk holds at
+    least one side.  They come from a small table of chunk tails (``window``
+    rows per team-chunk), looked up with one join that keeps the log's
+    partitioning.  The result equals a single window over the whole team.
+    """
+    chunk = F.col("season") if by_season else F.coalesce(F.year("game_dt"), F.lit(_UNDATED_CHUNK))
+    x = log.select("game_id", "side", "team", "season", "game_dt", "win", "margin", chunk.alias("_chunk"))
+    w = Window.partitionBy("team", "_chunk").orderBy(F.asc_nulls_last("game_dt"), F.asc("game_id"))
+    w_desc = Window.partitionBy("team", "_chunk").orderBy(F.desc_nulls_first("game_dt"), F.desc("game_id"))
+    trailing = w.rowsBetween(-window, -1)
+    x = x.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.row_number().over(w_desc).alias("_rd"),
+        F.sum("win").over(trailing).alias("_sw"),
+        F.sum("margin").over(trailing).alias("_sm"),
+        F.count("win").over(trailing).alias("_n"),
+        F.lag("game_dt").over(w).alias("_prev"),
+    )
+    if by_season:
+        hk = F.lit(0)
+        halo_win = halo_margin = F.lit(0.0)
+        prev = F.col("_prev")
+    else:
+        # Order key of a side (undated last, then time, then id); sorted descending = newest first.
+        key = F.struct(
+            F.col("game_dt").isNull().alias("undated"), F.col("game_dt").alias("t"), F.col("game_id").alias("g")
+        )
+        tails = (
+            x.where(F.col("_rd") <= window)
+            .groupBy("team", "_chunk")
+            .agg(F.collect_list(F.struct(key.alias("k"), "game_dt", "win", "margin")).alias("_tail"))
+        )
+        before = Window.partitionBy("team").orderBy("_chunk").rowsBetween(-window, -1)
+        halo = tails.select(
+            "team",
+            "_chunk",
+            F.slice(
+                F.sort_array(F.flatten(F.collect_list("_tail").over(before)), asc=False), 1, window
+            ).alias("_halo"),
+        )
+        x = x.join(halo, ["team", "_chunk"], "left")
+        hk = F.when(F.col("_rn") <= window, F.least(F.lit(window + 1) - F.col("_rn"), F.size("_halo")))
+        hk = F.coalesce(F.when(F.col("_halo").isNotNull(), hk), F.lit(0))
+        taken = F.slice(F.col("_halo"), 1, hk)
+        halo_win = F.coalesce(F.aggregate(taken, F.lit(0.0), lambda a, s: a + s["win"]), F.lit(0.0))
+        halo_margin = F.coalesce(F.aggregate(taken, F.lit(0.0), lambda a, s: a + s["margin"]), F.lit(0.0))
+        prev = F.when(F.col("_rn") == 1, F.get(F.col("_halo"), 0)["game_dt"]).otherwise(F.col("_prev"))
+    n = F.col("_n") + hk
+    return x.select(
         "game_id",
         "side",
         "team",
         "season",
-        *recent_form_columns(by_season),
-        rest_days_column(by_season),
+        F.when(n > 0, (F.coalesce(F.col("_sw"), F.lit(0)) + halo_win) / n)
+        .otherwise(F.lit(0.0))
+        .alias(f"recent_win_pct_{window}"),
+        F.when(n > 0, (F.coalesce(F.col("_sm"), F.lit(0.0)) + halo_margin) / n)
+        .otherwise(F.lit(0.0))
+        .alias(f"recent_pdpg_{window}"),
+        _rest_from(prev, default),
     )

@@ -130,7 +130,9 @@ def recent_form(
     """Form over each team's previous three sides, history across seasons."""
     games = _regular_with_time(Tables(spark, data_dir).schedules, start, end)
     log = history.team_game_log(games, keep=("season", "game_dt"))
-    return log.select("game_id", "side", "team", *history.recent_form_columns(by_season=False))
+    return history.side_history(log, by_season=False).select(
+        "game_id", "side", "team", "recent_win_pct_3", "recent_pdpg_3"
+    )
 
 
 def recent_form_by_season(
@@ -139,7 +141,9 @@ def recent_form_by_season(
     """Form over each team's previous three sides of the same season."""
     games = _regular_with_time(Tables(spark, data_dir).schedules, start, end)
     log = history.team_game_log(games, keep=("season", "game_dt"))
-    return log.select("game_id", "side", "team", "season", *history.recent_form_columns(by_season=True))
+    return history.side_history(log, by_season=True).select(
+        "game_id", "side", "team", "season", "recent_win_pct_3", "recent_pdpg_3"
+    )
 
 
 def rest_days(
@@ -148,7 +152,7 @@ def rest_days(
     """Days of rest of both sides before every regular-season game."""
     games = _regular_with_time(Tables(spark, data_dir).schedules, start, end)
     log = history.team_game_log(games, keep=("season", "game_dt"))
-    sides = log.select("game_id", "side", history.rest_days_column(by_season=False))
+    sides = history.side_history(log, by_season=False).select("game_id", "side", "days_rest")
     folded = features.fold_sides(sides, ["days_rest"])
     return folded.select(
         "game_id",

@@ -95,6 +95,18 @@ def orphan_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orphan_lines(t.betting_lines, t.schedules)
 
 
+def quarantine_schedule(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write clean schedule rows unchanged and failing rows with their issues; return the issue list.
+
+    Both outputs are written with overwrite, so re-running replaces them.
+    """
+    t = Tables(spark, data_dir)
+    clean, quarantined, issues = reports.schedule_quality(t.schedules, t.teams)
+    clean.write.mode("overwrite").parquet(clean_path)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    return issues
+
+
 def schedule_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (game, problem) pair found by the schedule checks."""
     t = Tables(spark, data_dir)

@@ -113,3 +113,30 @@ def test_training_requires_a_training_split(spark, sf, out_dir):
         jobs.train_model_job(spark, sf, jobs.ArtifactPaths.under(out_dir), 2024, 2024, val_years=5)
     with pytest.raises(ValueError):
         jobs.train_model_job(spark, sf, jobs.ArtifactPaths.under(out_dir), 2016, 2024, val_years=0)
+
+
+def test_schedule_quarantine_splits_rows(spark, data_root, out_dir):
+    from matchline.plans import reports
+
+    data_dir = f"{data_root}/odd"
+    clean_p, bad_p = os.path.join(out_dir, "clean"), os.path.join(out_dir, "bad")
+    issues = reports.quarantine_schedule(spark, data_dir, clean_p, bad_p).collect()
+    raw = spark.read.parquet(f"{data_dir}/schedules.parquet")
+    clean, bad = spark.read.parquet(clean_p), spark.read.parquet(bad_p)
+    assert clean.count() + bad.count() == raw.count()
+    assert clean.columns == raw.columns
+    assert {r["game_id"] for r in issues} == {r["game_id"] for r in bad.select("game_id").collect()}
+    assert clean.exceptAll(raw).count() == 0
+
+
+def test_refresh_cycle_is_stable_on_rerun(spark, sf, out_dir):
+    from matchline.plans import refresh
+
+    state = refresh.RefreshState(out_dir)
+    first = refresh.refresh_cycle(spark, sf, state, datetime(2025, 11, 10, 12, 0, 0)).collect()
+    features = sorted(tuple(r) for r in spark.read.parquet(state.features).collect())
+    second = refresh.refresh_cycle(spark, sf, state, datetime(2025, 11, 10, 12, 0, 1)).collect()
+    assert [tuple(r) for r in first] == [tuple(r) for r in second]
+    assert sorted(tuple(r) for r in spark.read.parquet(state.features).collect()) == features
+    assert first and all(r["season"] == first[0]["season"] and r["week"] == first[0]["week"] for r in first)
+    assert len(os.listdir(state.picks)) == 2

@@ -3,8 +3,9 @@
 Inputs are the canonical frames of ``matchline.sources.canonical`` (typed
 scores with NaN as NULL, one line per game, one row per team).  Every report
 is a grouped aggregate - partial aggregation on the map side, so a hot key
-cannot overload a task - except the per-team streak scan and the per-group
-top-k, which use team-partitioned windows and the salted top-k.
+cannot overload a task.  The streak scan windows over (team, season) and
+stitches seasons through a per-team summary table; the per-group top-k ranks
+inside hash slices first.
 """
 
 from __future__ import annotations
@@ -89,36 +90,110 @@ def head_to_head_records(games: DataFrame) -> DataFrame:
 def win_streaks(games: DataFrame) -> DataFrame:
     """Each team's longest run of consecutive wins (played REG and POST, across seasons).
 
-    One window per team numbers its games and counts non-wins so far; the
-    wins sharing a count form one run.  Runs are then plain aggregates, and
-    the earliest longest run wins ties.
+    Games are ordered by season, week, game_id, so a team's history splits
+    exactly into seasons.  Within each (team, season) a window numbers the games
+    and counts non-wins so far; the wins sharing a count form one run.  Runs
+    that reach back into earlier seasons are stitched with a per-team table of
+    season summaries (one row per team-season): the streak running into a
+    season's first game is the suffix run of the latest earlier season that had
+    a non-win, plus every all-win season since.  The earliest longest run wins
+    ties.
     """
     log = history.team_game_log(_played_types(games, ("REG", "POST")), keep=("season", "week"))
-    w = Window.partitionBy("team").orderBy("season", "week", "game_id")
+    w = Window.partitionBy("team", "season").orderBy("week", "game_id")
     log = log.select(
-        "team", "game_id", "win",
+        "team", "season", "game_id", "win",
         F.row_number().over(w).alias("pos"),
         F.sum(1 - F.col("win")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
     )
     runs = (
         log.where(F.col("win") == 1)
-        .groupBy("team", "run")
+        .groupBy("team", "season", "run")
         .agg(
             F.count(F.lit(1)).alias("length"),
             F.min(F.struct("pos", "game_id")).alias("first"),
             F.max(F.struct("pos", "game_id")).alias("last"),
         )
     )
-    best = runs.groupBy("team").agg(
-        F.max(F.struct(F.col("length"), (-F.col("first.pos")).alias("neg_start"), "first", "last")).alias("b")
+    seasons = log.groupBy("team", "season").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("pos", "game_id")).alias("opener"),
+        F.max(F.struct("pos", "game_id")).alias("closer"),
+    )
+    # A run's start as (season, position, game) so starts compare across seasons.
+    tail = runs.select(
+        "team", "season", F.col("length").alias("suffix_len"),
+        F.struct(F.col("season").alias("s"), F.col("first.pos").alias("p"), F.col("first.game_id").alias("g"))
+        .alias("suffix_start"),
+        F.col("last.pos").alias("_end"),
+    )
+    head = runs.where(F.col("run") == 0).select("team", "season", F.col("length").alias("prefix_len"))
+    summary = (
+        seasons.join(head, ["team", "season"], "left")
+        .join(tail.join(seasons.select("team", "season", "n"), ["team", "season"])
+              .where(F.col("_end") == F.col("n")).drop("_end", "n"), ["team", "season"], "left")
+        .select(
+            "team", "season", "n",
+            F.struct(F.col("season").alias("s"), F.col("opener.pos").alias("p"), F.col("opener.game_id").alias("g"))
+            .alias("opener"),
+            F.coalesce("prefix_len", F.lit(0)).alias("prefix_len"),
+            F.coalesce("suffix_len", F.lit(0)).alias("suffix_len"), "suffix_start",
+        )
+        .withColumn("all_wins", F.col("prefix_len") == F.col("n"))
+    )
+    # Streak at the end of each season: group seasons by the latest one with a non-win.
+    by_team = Window.partitionBy("team").orderBy("season")
+    upto = by_team.rowsBetween(Window.unboundedPreceding, 0)
+    summary = summary.withColumn("grp", F.sum(F.when(F.col("all_wins"), 0).otherwise(1)).over(upto))
+    in_grp = Window.partitionBy("team", "grp").orderBy("season")
+    grp_upto = in_grp.rowsBetween(Window.unboundedPreceding, 0)
+    first_of_grp = F.first(F.struct("all_wins", "suffix_len", "suffix_start", "opener")).over(grp_upto)
+    wins_since = F.sum(F.when(F.col("all_wins"), F.col("n")).otherwise(0)).over(grp_upto)
+    # The first all-win season after the group's non-win season opens the streak when that season's suffix is empty.
+    first_all_win_opener = F.first(F.when(F.col("all_wins"), F.col("opener")), ignorenulls=True).over(grp_upto)
+    summary = summary.select(
+        "*",
+        F.when(first_of_grp["all_wins"], wins_since)
+        .otherwise(first_of_grp["suffix_len"] + wins_since)
+        .alias("end_len"),
+        F.when(first_of_grp["all_wins"], first_of_grp["opener"])
+        .when(first_of_grp["suffix_len"] > 0, first_of_grp["suffix_start"])
+        .otherwise(first_all_win_opener)
+        .alias("end_start"),
+    )
+    carry = summary.select(
+        "team", "season",
+        F.coalesce(F.lag("end_len").over(by_team), F.lit(0)).alias("carry_len"),
+        F.lag("end_start").over(by_team).alias("carry_start"),
+    )
+    # Candidate runs: within-season runs, with the season-opening run extended by the carried streak.
+    carried = (F.col("run") == 0) & (F.col("carry_len") > 0)
+    own_start = F.struct(F.col("season").alias("s"), F.col("first.pos").alias("p"), F.col("first.game_id").alias("g"))
+    cand = runs.join(carry, ["team", "season"], "left").select(
+        "team",
+        F.when(F.col("run") == 0, F.col("length") + F.col("carry_len")).otherwise(F.col("length")).alias("length"),
+        F.when(carried, F.col("carry_start")).otherwise(own_start).alias("start"),
+        F.col("last.game_id").alias("end_game_id"),
+    )
+    # Longest first; among equals the earliest start (smallest season, then position).
+    best = cand.groupBy("team").agg(
+        F.max(
+            F.struct(
+                "length",
+                (-F.col("start.s")).alias("k1"),
+                (-F.col("start.p")).alias("k2"),
+                F.col("start.g").alias("start_game_id"),
+                "end_game_id",
+            )
+        ).alias("b")
     )
-    teams = log.select("team").distinct()
+    teams = seasons.select("team").distinct()
     out = teams.join(best, "team", "left")
     return out.select(
         "team",
         F.coalesce(F.col("b.length"), F.lit(0)).cast("int").alias("longest_streak"),
-        F.col("b.first.game_id").alias("start_game_id"),
-        F.col("b.last.game_id").alias("end_game_id"),
+        F.col("b.start_game_id").alias("start_game_id"),
+        F.col("b.end_game_id").alias("end_game_id"),
     )
 
 

@@ -26,6 +26,9 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Skip capturing the Python call site on every DataFrame call; plans with
+        # hundreds of expressions otherwise spend seconds in those round trips.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
 
 

@@ -44,12 +44,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder; create a scratch one only if none is set."""
+    """Use the configured checkpoint folder; create a scratch one only for a local master.
+
+    On a cluster the folder must be shared by every executor, so it has to come
+    from the configuration (``spark.checkpoint.dir``); a machine-local
+    temporary folder would not survive the loss of an executor.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="matchline-ckpt-"))
     return sc.getCheckpointDir()

@@ -140,3 +140,14 @@ def test_refresh_cycle_is_stable_on_rerun(spark, sf, out_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(state.features).collect()) == features
     assert first and all(r["season"] == first[0]["season"] and r["week"] == first[0]["week"] for r in first)
     assert len(os.listdir(state.picks)) == 2
+
+
+def test_command_line_train_and_predict(spark, sf, out_dir, capsys):
+    from matchline.__main__ import main
+
+    assert main(["train", "--data", sf, "--out", out_dir]) == 0
+    assert "Validation accuracy:" in capsys.readouterr().out
+    assert main(["predict", "--data", sf, "--out", out_dir, "--season", "2025", "--week", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "  ->  " in out and "Saved predictions to" in out
+    assert any(n.startswith("week_2025_3_predictions_") for n in os.listdir(os.path.join(out_dir, "picks")))

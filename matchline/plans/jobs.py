@@ -284,14 +284,16 @@ def ingest_line_quotes(spark: SparkSession, data_dir: str, table_path: str, quar
     """Validate the quote feed, quarantine failing rows, store clean quotes by season.
 
     The clean table holds one row per valid quote id; quarantined rows keep
-    their failed checks.  Both writes replace only the seasons / run they
-    cover, so re-running is idempotent.  Returns the clean table read back.
+    their failed checks (rows of unknown games land in the null-season
+    partition).  Both tables are partitioned by season and a run replaces only
+    the seasons it covers, so re-running is idempotent.  Returns the clean
+    table read back.
     """
     t = Tables(spark, data_dir)
     checked = quotes.quote_checks(t.line_quotes, t.schedules, t.sportsbooks)
     valid, bad = quotes.split_valid(checked)
     sinks.write_season_partitions(valid, table_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    sinks.write_season_partitions(bad, quarantine_path)
     return sinks.read_season_partitions(spark, table_path, list(quotes.QUOTE_COLUMNS))
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchline.sources.canonical import first_team_source
 from matchline.sources.tables import read_table
 
 # Seasons the model trains on by default, the holdout size, and the week scored by default.
@@ -22,6 +23,8 @@ class Tables:
 
     spark: SparkSession
     data_dir: str
+    # Team tables to try in order; the first that loads and has a row is used.
+    team_sources: tuple[str, ...] = ("teams",)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -36,7 +39,8 @@ class Tables:
 
     @property
     def teams(self) -> DataFrame:
-        return self.read("teams")
+        """Canonical team rows from the first usable team source (empty if there is none)."""
+        return first_team_source(self.spark, [lambda n=n: self.read(n) for n in self.team_sources])
 
     @property
     def sportsbooks(self) -> DataFrame:

@@ -161,6 +161,37 @@ def team_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+TEAM_SCHEMA = T.StructType(
+    [
+        T.StructField("team", T.StringType()),
+        T.StructField("conference", T.StringType()),
+        T.StructField("division", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+    ]
+)
+
+
+def first_team_source(spark, loaders) -> DataFrame:
+    """Canonical team rows from the first source that loads and has a row.
+
+    ``loaders`` are callables returning a raw team DataFrame (a table read, a
+    file in another format...).  A source that fails to load or is empty is
+    skipped; with none left the result is an empty five-column table, which
+    downstream gives 0 for the rivalry flags and the travel distance.  The
+    emptiness probe reads at most one row per source.
+    """
+    for load in loaders:
+        try:
+            raw = load()
+            if raw.limit(1).count() == 0:
+                continue
+        except Exception:
+            continue
+        return team_rows(raw)
+    return spark.createDataFrame([], TEAM_SCHEMA)
+
+
 def team_dimension(raw: DataFrame) -> DataFrame:
     """One row per team: conference, division and home coordinates.
 

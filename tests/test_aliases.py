@@ -58,3 +58,21 @@ def test_numeric_game_ids_join_as_text(spark):
     one = canonical.lines_one_per_game(canonical.betting_lines(lines))
     g = features.attach_lines(canonical.schedule(sched), one).first()
     assert g["game_id"] == "7" and g["spread_line"] == -2.0
+
+
+def test_team_source_fallback(spark):
+    from pyspark.sql.utils import AnalysisException
+
+    def missing():
+        raise AnalysisException("no such table")
+
+    def empty():
+        return spark.createDataFrame([], "team_abbr string")
+
+    def second():
+        return spark.createDataFrame([("AAA", "X")], "abbr string, conf string")
+    rows = canonical.first_team_source(spark, [missing, empty, second]).collect()
+    assert [tuple(r) for r in rows] == [("AAA", "X", None, None, None)]
+    none = canonical.first_team_source(spark, [missing, empty])
+    assert none.count() == 0 and none.columns == ["team", "conference", "division", "latitude", "longitude"]
+    assert canonical.team_dimension(none).count() == 0

@@ -102,12 +102,17 @@ def has_favorite_column(raw_lines: DataFrame) -> bool:
     return "team_favorite_id" in raw_lines.columns
 
 
-def betting_lines(raw: DataFrame) -> DataFrame:
+def betting_lines(raw: DataFrame, seasons: Iterable[int] | None = None) -> DataFrame:
     """Typed betting lines, one row per raw row (repeats kept).
 
     ``spread_line`` is the first present spread alias, taken for the whole
-    table; ``game_id`` is kept exactly as stored.
+    table; ``game_id`` is kept exactly as stored.  With ``seasons`` and a
+    ``season`` column, only those seasons are read (a filter pushed to the
+    scan); the feature frames read every line, so a game's lines are reduced
+    together whatever season a line row carries.
     """
+    if seasons is not None and "season" in raw.columns:
+        raw = raw.where(F.col("season").isin(sorted(set(seasons))))
     spread = column_or_null(raw, SPREAD_ALIASES, T.DoubleType())
     return raw.select(
         F.col("game_id").cast("string").alias("game_id"),

@@ -4,7 +4,9 @@ Plan shape (the same for training and for one week of inference):
 
 1. typed regular-season games of the requested seasons (pushed-down scan);
 2. the team game log (two rows per game, no shuffle);
-3. form and rest: one exchange by team (or team-season) and one Window node;
+3. form and rest: one exchange by (team, year) - (team, season) for
+   season-scoped history - with a small tails lookup for the sides just
+   before each chunk (see ``history.side_history``);
 4. per-side lookups - previous-season strength on (season, team) and the team
    dimension on team.  Both are small per team; adaptive execution turns them
    into broadcast joins when their runtime size is under the threshold and

@@ -76,3 +76,18 @@ def test_team_source_fallback(spark):
     none = canonical.first_team_source(spark, [missing, empty])
     assert none.count() == 0 and none.columns == ["team", "conference", "division", "latitude", "longitude"]
     assert canonical.team_dimension(none).count() == 0
+
+
+def test_conform_fills_and_orders_features(spark):
+    from matchline.operators import features
+
+    df = spark.createDataFrame(
+        [(2024, 1, "g", "A", "B", 1, "2.5", None)],
+        "season int, week int, game_id string, home_team string, away_team string, home_win int, "
+        "spread_line string, rest_diff double",
+    )
+    out = features.conform(df)
+    assert out.columns == [*features.KEYS, "home_win", *features.FEATURES]
+    row = out.first()
+    assert row["spread_line"] == 2.5 and row["rest_diff"] == 0.0 and row["away_travel_km"] == 0.0
+    assert features.conform(df.drop("home_win"), with_label=False).columns[5] == "spread_line"

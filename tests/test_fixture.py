@@ -11,6 +11,7 @@ from matchline.operators import features as feat
 from matchline.operators import history
 from matchline.sources import canonical
 
+# The games, lines and teams below are made up for the test.
 SCHED = "game_id string, season int, week int, game_type string, gameday string, home_team string, " \
         "away_team string, home_score double, away_score double"
 GAMES = [

@@ -37,6 +37,7 @@ def _brute(rows):
 
 @pytest.mark.parametrize("seed", [3, 4, 5])
 def test_streaks_match_brute_force(spark, seed):
+    # A random schedule made up for the test.
     rnd = random.Random(seed)
     teams = ["A", "B", "C", "D", "E"]
     rows = []

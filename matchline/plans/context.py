@@ -19,7 +19,10 @@ DEFAULT_PREDICT_WEEK = 1
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy handles on the input tables of one data folder."""
+    """Handles on the input tables of one data folder.
+
+    Reads are lazy; only the team property probes its sources for a first row.
+    """
 
     spark: SparkSession
     data_dir: str

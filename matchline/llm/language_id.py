@@ -26,6 +26,8 @@ from matchline.llm.common import arrow_schema, column_values, documents, map_bat
 BINS, PROFILE = 1 << 15, 300
 BYTES_AT_ONCE = 1 << 22
 UNDETERMINED = "und"
+#: Below this, hardly any n-gram of a text is near its place in any profile.
+MIN_SCORE = 0.05
 #: Everything in ASCII but letters becomes a space.
 LETTERS = bytes(b if b >= 128 or bytes([b]).isalpha() else 32 for b in range(256))
 
@@ -130,6 +132,22 @@ def identify(
     return map_batches(docs.select(*keep, F.col(text_col).alias("_text")), work, schema)
 
 
+def drop_unidentified(
+    docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float = MIN_SCORE, text_col: str = "text"
+) -> DataFrame:
+    """The documents whose language is recognised with at least ``min_score``; all columns stay as they are."""
+    at, classify = docs.columns.index(text_col), None
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nonlocal classify
+        classify = classify or classifier(profiles)
+        for batch in batches:
+            found = (classify(t) for t in column_values(batch.column(at)))
+            yield batch.filter(pa.array([lang != UNDETERMINED and score >= min_score for lang, score in found], pa.bool_()))
+
+    return docs.mapInArrow(work, docs.schema)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A fold number that depends on the id alone."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from matchline.llm import language_id
 from matchline.llm.common import documents
-from matchline.llm.language_id import classifier, identify, language_profiles, language_report, ngram_counts, ranked
+from matchline.llm.language_id import classifier, drop_unidentified, identify, language_profiles, language_report, ngram_counts, ranked
 
 
 def test_held_out_accuracy(spark, sf):
@@ -41,6 +41,14 @@ def test_odd_rows(make_docs, odd_pairs):
     assert {r.doc_id: r.lang_pred for r in found if r.doc_id in (0, 1, 5, 7, 70, 71, 72)} == {0: "und", 1: "und", 5: "und", 7: "en", 70: "und", 71: "en", 72: "en"}
 
 
+def test_rejected_documents_go(make_docs, odd_pairs):
+    docs = make_docs([*odd_pairs, (80, "12 34"), (81, "words of a text")])
+    kept = drop_unidentified(docs, language_profiles(docs, F.lit(True)))
+    assert kept.columns == docs.columns
+    ids = {r.doc_id for r in kept.collect()}
+    assert 81 in ids and not ids & {0, 1, 5, 80}
+
+
 def test_no_labels_and_empty_table(make_docs):
     docs = make_docs([(1, "some text")])
     assert language_profiles(docs, F.lit(False)) == {}

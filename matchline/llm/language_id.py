@@ -27,7 +27,7 @@ BINS, PROFILE = 1 << 15, 300
 BYTES_AT_ONCE = 1 << 22
 UNDETERMINED = "und"
 #: Below this, hardly any n-gram of a text is near its place in any profile.
-MIN_SCORE = 0.05
+MIN_SCORE = 0.2
 #: Everything in ASCII but letters becomes a space.
 LETTERS = bytes(b if b >= 128 or bytes([b]).isalpha() else 32 for b in range(256))
 

@@ -44,6 +44,11 @@ def with_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     return docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"), *row_keys(id_col, text_col))
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """A fold number that depends on the id alone; null ids are in fold 0."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(0)) % folds
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents whose row keys are in ``kept``, in their own columns.
 

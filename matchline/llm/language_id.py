@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchline.llm.common import arrow_schema, column_values, documents, map_batches
+from matchline.llm.common import arrow_schema, column_values, documents, fold, map_batches
 
 BINS, PROFILE = 1 << 15, 300
 BYTES_AT_ONCE = 1 << 22
@@ -148,11 +148,6 @@ def drop_unidentified(
     return docs.mapInArrow(work, docs.schema)
 
 
-def fold(id_col: str, folds: int) -> Column:
-    """A fold number that depends on the id alone."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
-
-
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter of them is held out of the profiles."""
     docs = documents(spark, data_dir).withColumn("held_out", fold("doc_id", 4) == 2)

@@ -123,6 +123,7 @@ def exact_duplicates(
     rows = keyed.select("doc_id", *KEYS, F.sha2("text", 256).alias("text_sha256"))
     rows = tables.save(rows.join(identities, KEYS), "rows")
     groups = rows.groupBy("rounds", "name").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = tables.save(groups, "groups")  # one row per group, so the join below can split a hot one
     return tables.finish(
         rows.join(groups, ["rounds", "name"]).select(
             "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", *KEYS

@@ -20,16 +20,17 @@ def connected_components(tables: RunTables, edges: DataFrame) -> DataFrame:
     larger neighbours to its smallest neighbour, then its smaller ones.  Edges
     only ever move closer to the smallest member, their number does not grow,
     and the rounds grow with the logarithm of a component's diameter.  All
-    nodes that share a hot neighbour are joined to one row, never gathered.
+    nodes that share a hot neighbour are joined to one stored row, never gathered.
     """
     edges = tables.save(edges.filter("u != v").select("u", "v").distinct(), "edges")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        larger = both.join(_smallest_neighbour(both), "u").filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        least = tables.save(_smallest_neighbour(both), "least-of-all")
+        larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         larger = tables.save(larger.distinct(), "larger")
         # Here u > v on every edge, so each row's u is the larger end.
-        least = _smallest_neighbour(larger)
+        least = tables.save(_smallest_neighbour(larger), "least-of-larger")
         smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         edges = tables.save(smaller.unionByName(least.select("u", F.col("least").alias("v"))).filter("u != v").distinct(), "smaller")
         after = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

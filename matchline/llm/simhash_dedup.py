@@ -128,7 +128,8 @@ def near_duplicates(
     distinct = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    least = distinct.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    distinct = tables.save(distinct, "rooted")
+    least = tables.save(distinct.groupBy("root").agg(F.min("least_id").alias("component_id")), "least-ids")
     labels = tables.save(distinct.join(least, "root").select("fingerprint", "component_id"), "labels")
     return tables.finish(
         marks.join(labels, "fingerprint").select(

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchline.llm.common import KEYS, RunTables, arrow_schema, column_values, documents, map_batches, with_keys
+from matchline.llm.common import KEYS, RunTables, arrow_schema, documents, map_batches, small, with_keys
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,7 +54,7 @@ def _cut_long(long: DataFrame, chunk: int, overlap: int) -> DataFrame:
     schema = arrow_schema(kind)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             for first, second, text in zip(*(c.to_pylist() for c in batch.columns)):
                 parts = -(-len(text) // chunk)
                 rows = [(first, second, i, parts, text[i * chunk : (i + 1) * chunk + overlap]) for i in range(parts)]
@@ -130,7 +130,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = {rank: token for token, rank in load_ranks(ranks).items()}
-        for batch in batches:
+        for batch in small(batches):
             texts = [b"".join(map(token_bytes.__getitem__, t)) for t in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 

@@ -24,6 +24,7 @@ from matchline.sources.tables import read_table, run_dir
 
 ID_KEY, TEXT_KEY = "_id_key", "_text_key"
 KEYS = [ID_KEY, TEXT_KEY]
+ROWS_AT_ONCE = 256
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +107,21 @@ def arrow_schema(schema: str) -> pa.Schema:
     return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that only a few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def map_batches(df: DataFrame, work: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
     """Apply ``work`` to Arrow batches handed over as column lists (strings as UTF-8 bytes)."""
     names, arrow = df.columns, arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                out = work({n: column_values(batch.column(i)) for i, n in enumerate(names)})
-                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+        for batch in small(batches):
+            out = work({n: column_values(batch.column(i)) for i, n in enumerate(names)})
+            yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
 
@@ -126,3 +133,9 @@ def column_values(column: pa.Array) -> list:
     elif pa.types.is_large_string(column.type):
         column = column.cast(pa.large_binary())
     return column.to_pylist()
+
+
+def texts_of(column: pa.Array) -> Iterator[bytes]:
+    """The texts of a column one after the other, few of them in memory."""
+    for start in range(0, len(column), ROWS_AT_ONCE):
+        yield from column_values(column.slice(start, ROWS_AT_ONCE))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchline.llm.common import arrow_schema, column_values, documents, fold, map_batches
+from matchline.llm.common import arrow_schema, column_values, documents, fold, map_batches, small
 
 BINS, PROFILE = 1 << 15, 300
 BYTES_AT_ONCE = 1 << 22
@@ -66,7 +66,7 @@ def language_profiles(docs: DataFrame, labelled: Column, lang_col: str = "lang",
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small(batches):
             for lang, text in zip(batch.column(0).to_pylist(), column_values(batch.column(1))):
                 counts = ngram_counts(text)
                 if counts is not None:
@@ -141,7 +141,7 @@ def drop_unidentified(
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal classify
         classify = classify or classifier(profiles)
-        for batch in batches:
+        for batch in small(batches):
             found = (classify(t) for t in column_values(batch.column(at)))
             yield batch.filter(pa.array([lang != UNDETERMINED and score >= min_score for lang, score in found], pa.bool_()))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -22,11 +22,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchline.llm.common import RunTables, arrow_schema, column_values, documents, fold, whole_text
+from matchline.llm.common import RunTables, arrow_schema, documents, fold, texts_of, whole_text
 
 #: Stand for the start of a text as first word and for its end as last one.
 START, END = np.uint64(1), np.uint64(2)
-TOKENS_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 20
 #: Added to every count by the comparison model without context.
 SMOOTHING = 0.1
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -47,7 +47,7 @@ def pair_keys(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
     return first >> np.uint64(64 - bits) << np.uint64(64 - bits) | mixed >> np.uint64(bits)
 
 
-def _texts_to_pairs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _texts_to_pairs(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(first, second, tokens per text) for lots of texts."""
     lot, size = [], 0
     for text in texts:
@@ -143,7 +143,7 @@ def train(tables: RunTables, texts: DataFrame) -> BigramModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, second, _ in _texts_to_pairs(column_values(batch.column(0))):
+            for first, second, _ in _texts_to_pairs(texts_of(batch.column(0))):
                 keys, at, counts = _add_up(pair_keys(first, second, bits), np.ones(len(first), np.int64))
                 yield _pack(keys, bits, first[at], second[at], counts)
 
@@ -238,7 +238,7 @@ def score(texts: DataFrame, model: BigramModel) -> DataFrame:
         scorer = Scorer(model)
         for batch in batches:
             at = 0
-            for first, second, sizes in _texts_to_pairs(column_values(batch.column(len(kept)))):
+            for first, second, sizes in _texts_to_pairs(texts_of(batch.column(len(kept)))):
                 logs, counts = scorer.log_probabilities(first, second)
                 base = np.log10((counts + SMOOTHING) / (model.tokens + SMOOTHING * (model.words + 1)))
                 begins = np.cumsum(sizes) - sizes

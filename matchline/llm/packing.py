@@ -21,12 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchline.llm.common import RunTables, arrow_schema, column_values, documents, whole_text
+from matchline.llm.common import RunTables, arrow_schema, column_values, documents, small, whole_text
 
 CAPACITY, OPEN_WINDOWS, END_ID, ID_BYTES = 4096, 16, 2, 4
 #: Partitions whose open windows one task merges, and the id range of a task's sequences.
 MERGED_TASKS, SEQUENCE_BITS = 64, 32
-WORD_CACHE, CACHED_BYTES, TEXT_BYTES_AT_ONCE = 400_000, 48, 1 << 22
+WORD_CACHE, CACHED_BYTES = 250_000, 48
 
 COLUMNS = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, task bigint, ids binary"
 
@@ -118,19 +118,12 @@ def _pack_partitions(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = WordEncoder(tokenizer), TaskContext.get().partitionId()
         packer = Packer(capacity, OPEN_WINDOWS, task << SEQUENCE_BITS, keep_ids)
-        for batch in batches:
+        for batch in small(batches):
             ids, texts = batch.column(0).to_pylist(), column_values(batch.column(1))
-            at = 0
-            while at < len(texts):
-                stop, size = at, 0
-                while stop < len(texts) and size < TEXT_BYTES_AT_ONCE:
-                    size += len(texts[stop])
-                    stop += 1
-                for doc_id, tokens in zip(ids[at:stop], encode(texts[at:stop])):
-                    tokens += end
-                    packer.add(doc_id, 0, tokens, len(tokens) // ID_BYTES)
-                at = stop
-                yield packer.take(schema)
+            for doc_id, tokens in zip(ids, encode(texts)):
+                tokens += end
+                packer.add(doc_id, 0, tokens, len(tokens) // ID_BYTES)
+            yield packer.take(schema)
         packer.leave(task)
         yield packer.take(schema)
 

@@ -24,13 +24,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from matchline.llm.common import KEYS, RunTables, arrow_schema, column_values, documents, row_keys, whole_text, with_keys
+from matchline.llm.common import KEYS, RunTables, arrow_schema, column_values, documents, row_keys, small, with_keys
 
 LENGTH, PIECE = 400, 64
 CROWDED = 8192
@@ -113,7 +113,7 @@ def find_runs(keyed: DataFrame, length: int) -> DataFrame:
     schema = arrow_schema(RUNS)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             keys = [batch.column(i).to_numpy() for i in (0, 1)]
             for rows, *values in anchored_runs(column_values(batch.column(2)), length):
                 columns = [keys[0][rows], keys[1][rows], *values]
@@ -194,7 +194,7 @@ def _cut_chunks(texts_and_runs: DataFrame, length: int) -> DataFrame:
     schema = arrow_schema(CHUNKS)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts, runs = column_values(batch.column("text")), batch.column("runs")
             row = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())
             flat = runs.flatten()
@@ -252,17 +252,15 @@ def repeated_spans(tables: RunTables, keyed: DataFrame, length: int = LENGTH) ->
     )
 
 
-def cut(text: bytes, starts: np.ndarray, stops: np.ndarray, length: int) -> tuple[bytes, int, int]:
+def cut(text: bytes, starts: list[int], stops: list[int], length: int) -> tuple[bytes, int, int]:
     """The text without the windows that start in the given ranges, the number of bytes cut and of gaps."""
-    kept, at, gaps = [], 0, 0
-    reach = -1
-    for first, last in sorted(zip(starts, stops + (length - 1))):
-        if first > reach:
+    kept, reach, gaps = [], 0, 0
+    for first, stop in sorted(zip(starts, stops)):
+        if first > reach or not gaps:
             gaps += 1
-            kept.append(text[at:first])
-        reach = max(reach, last)
-        at = reach
-    kept = b"".join(kept) + text[at:]
+            kept.append(text[reach:first])
+        reach = max(reach, stop + length - 1)
+    kept = b"".join(kept) + text[reach:]
     return kept, len(text) - len(kept), gaps
 
 
@@ -276,16 +274,21 @@ def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "
     tables = RunTables(docs.sparkSession, "repeated-passages")
     spans = tables.finish(repeated_spans(tables, with_keys(docs, id_col, text_col), length))
 
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut_spans(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
-        rows = [(t, 0, 0) if a is None else cut(t, a, b, length) for t, a, b in zip(texts, starts, stops)]
-        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
-
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    whole = docs.select(F.struct(*columns).alias("row"), whole_text(text_col).alias("_text"), *row_keys(id_col, text_col))
-    return whole.join(spans, KEYS, "left").select(
-        "row", cut_spans(F.col("_text").cast("binary"), "starts", "stops").alias("cut")
-    )
+    whole = docs.select(F.struct(*columns).alias("row"), *row_keys(id_col, text_col)).join(spans, KEYS, "left")
+    result = T.StructType().add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
+    schema = T.StructType().add("row", docs.schema).add("cut", result)
+    text_at = docs.columns.index(text_col)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            row, starts, stops = batch.columns
+            texts = column_values(row.flatten()[text_at].cast(pa.string()))
+            found = [cut(t or b"", a.as_py() or [], b.as_py() or [], length) for t, a, b in zip(texts, starts, stops)]
+            parts = [pa.array(c, kind) for c, kind in zip(zip(*found), (pa.binary(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([row, pa.StructArray.from_arrays(parts, ["kept", "n_removed", "n_spans"])], ["row", "cut"])
+
+    return whole.select("row", "starts", "stops").mapInArrow(work, schema)
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -13,8 +13,10 @@ groups of tasks, until one unfinished sequence remains for the whole corpus.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -26,7 +28,7 @@ from matchline.llm.common import RunTables, arrow_schema, column_values, documen
 CAPACITY, OPEN_WINDOWS, END_ID, ID_BYTES = 4096, 16, 2, 4
 #: Partitions whose open windows one task merges, and the id range of a task's sequences.
 MERGED_TASKS, SEQUENCE_BITS = 64, 32
-WORD_CACHE, CACHED_BYTES = 250_000, 48
+WORD_CACHE, CACHED_BYTES = 1_000_000, 48
 
 COLUMNS = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, task bigint, ids binary"
 
@@ -34,8 +36,9 @@ COLUMNS = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, seq
 class WordEncoder:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and never join across it.  A text's ids
-    are then those of its words one after the other, and frequent words are looked up.
+    For tokenizers that lower-case, drop white space and never join across it.  A
+    text's ids are then those of its words one after the other, and words seen before
+    are looked up, with a full stop or comma behind them or without.
     """
 
     def __init__(self, path: str):
@@ -45,20 +48,38 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
         texts = [w.decode("utf-8", "replace") for w in words]
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return {w: struct.pack(f"<{len(x)}I", *x.ids) for w, x in zip(words, found)}
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
+    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of new words; those of ordinary length are remembered."""
         if len(self.known) > WORD_CACHE:
             self.known.clear()
-        words = [t.split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        ids = dict(zip(new, self._encode(new)))
-        out = [b"".join([self.known.get(w) or ids.get(w, b"") for w in row]) for row in words]
+        stems = {w: w[:-1] for w in words if w[-1:] in b".," and w[-2:-1].isalnum()}
+        wanted = {stems.get(w, w) for w in words} | ({b".", b","} if stems else set())
+        ids = {w: self.known[w] for w in wanted if w in self.known}
+        ids |= self._encode([w for w in wanted if w not in ids])
+        ids |= {w: ids[stem] + ids[w[-1:]] for w, stem in stems.items()}
         self.known.update((w, i) for w, i in ids.items() if len(w) <= CACHED_BYTES)
-        return out
+        return ids
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        # Special tokens are written in lower case, and their strings in capitals are ordinary text.
+        rows = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        found = [list(map(self.known.get, words)) for words in rows]
+        new = {w for words, ids in zip(rows, found) for w, i in zip(words, ids) if i is None}
+        if new:
+            new = self._learn(new)
+            found = [[new[w] if i is None else i for w, i in zip(words, ids)] for words, ids in zip(rows, found)]
+        return [b"".join(ids) for ids in found]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per worker, so that later tasks find the words of earlier ones."""
+    return WordEncoder(path)
 
 
 class Packer:
@@ -116,7 +137,7 @@ def _pack_partitions(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     schema, end = arrow_schema(kind), end_id.to_bytes(ID_BYTES, "little")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encode, task = word_encoder(tokenizer), TaskContext.get().partitionId()
         packer = Packer(capacity, OPEN_WINDOWS, task << SEQUENCE_BITS, keep_ids)
         for batch in small(batches):
             ids, texts = batch.column(0).to_pylist(), column_values(batch.column(1))

@@ -66,8 +66,8 @@ def test_empty_table_and_repeated_ids(make_docs, odd_pairs):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.one_of(st.sampled_from(" \t\n\x0b\x1c\x85\xa0  '´̸́ΣσSsİß<|endoftext|>"), st.characters(codec="utf-8")), max_size=40))
-@pytest.mark.parametrize("joined", ["", "<|endoftext|>"])
+@given(st.text(alphabet=st.one_of(st.sampled_from(" ., A1\t\n\x0b\x1c\x85\xa0  '´̸́ΣσSsİß<|endoftext|>"), st.characters(codec="utf-8")), max_size=40))
+@pytest.mark.parametrize("joined", ["", "<|endoftext|>", "<|ENDOFTEXT|>", "it's."])
 def test_word_by_word_encoding_equals_the_tokenizer(joined, text):
     text = text + joined + text
     want = TOKENIZER.encode(text, add_special_tokens=False).ids

@@ -224,6 +224,8 @@ def fit_grouped(
                 if np.abs(step).max() > tol:
                     nxt[key] = m
             pending = nxt
+        if pending:
+            raise RuntimeError(f"no convergence after {max_iter} passes for {sorted(map(str, pending))[:5]}")
     finally:
         data.unpersist()
     return models

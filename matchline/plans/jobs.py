@@ -143,13 +143,16 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, data_dir: str, path: str,
                         start: int | None = None, end: int | None = None) -> DataFrame:
-    """Write the training frame of start..end (default: every season) partitioned by season."""
+    """Write the training frame of start..end (default: every season) partitioned by season.
+
+    Features are computed over every season and then cut to the ones asked for, so a
+    rebuilt season has the same history as in a full build.
+    """
     t = Tables(spark, data_dir)
-    if start is None or end is None:
-        lo, hi = season_bounds(t.schedules)
-        start, end = start if start is not None else lo, end if end is not None else hi
-    frame = feat.training_frame(t.schedules, t.betting_lines, t.teams, start, end)
-    sinks.write_season_partitions(frame, path)
+    lo, hi = season_bounds(t.schedules)
+    frame = feat.training_frame(t.schedules, t.betting_lines, t.teams, lo, hi)
+    wanted = F.col("season").between(lo if start is None else int(start), hi if end is None else int(end))
+    sinks.write_season_partitions(frame.where(wanted), path)
     return sinks.read_season_partitions(spark, path, TRAINING_COLUMNS)
 
 

@@ -5,11 +5,11 @@ One run:
 1. ingest the quote feed into the clean, season-partitioned quote table;
 2. merge the status feed into the schedule (finals, corrections, postponements)
    and store the refreshed schedule;
-3. find the seasons whose games changed since the previous run and rebuild
-   only their feature partitions - plus the following season, whose priors
-   and early-season form read the changed one.  Features are always computed
-   with the full history, then only the affected seasons are overwritten;
-4. retrain when there is no model yet or results changed;
+3. compute the features of every season with the full history and compare them
+   with the stored ones, which finds every effect of a changed result, line or team;
+4. retrain when there is no model yet or features changed, then overwrite the
+   feature partitions of the changed seasons, and the stored schedule last, so a
+   run that failed half-way is repeated by the next one;
 5. publish the picks of the next week that still has unplayed games.
 
 Everything it stores lives under one state folder, so running it again with
@@ -31,6 +31,7 @@ from matchline.operators import model as mdl
 from matchline.operators import updates
 from matchline.plans import jobs, modeling
 from matchline.plans.context import DEFAULT_VAL_YEARS, Tables
+from matchline.plans.reports import season_bounds
 from matchline.sources import canonical, sinks
 from matchline.sources.tables import run_dir
 
@@ -86,7 +87,9 @@ def refreshed_schedule(raw_schedules: DataFrame, status_feed: DataFrame) -> Data
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -99,10 +102,10 @@ def _model_exists(path: str) -> bool:
 
 
 def changed_seasons(new: DataFrame, old: DataFrame | None) -> list[int]:
-    """Seasons with a game whose scores or date differ from the previous run (all on a first run)."""
+    """Seasons with a feature row that differs from the stored table (all on a first run)."""
     if old is None:
         return sorted(r["season"] for r in new.select("season").distinct().collect())
-    cols = ["game_id", "season", "home_score", "away_score", "gameday"]
+    cols = jobs.TRAINING_COLUMNS
     diff = new.select(*cols).exceptAll(old.select(*cols)).union(old.select(*cols).exceptAll(new.select(*cols)))
     return sorted(r["season"] for r in diff.select("season").distinct().collect())
 
@@ -151,31 +154,26 @@ def refresh_cycle(
     # 1. quotes
     jobs.ingest_line_quotes(spark, data_dir, state.quotes, state.quarantine)
 
-    # 2. schedule; materialise it before it replaces the previous version
-    previous = _read_or_none(spark, state.schedule)
-    if previous is not None:
-        previous = previous.checkpoint()
+    # 2. schedule with the status feed merged in
     schedule = refreshed_schedule(t.schedules, t.schedule_updates).checkpoint()
-    changed = changed_seasons(schedule, previous)
-    schedule.write.mode("overwrite").parquet(state.schedule)
-    schedule = spark.read.parquet(state.schedule)
-
-    # 3. features of the changed seasons and the seasons after them, with full history
-    seasons = sorted(r["season"] for r in schedule.select("season").distinct().collect())
-    rebuild = sorted({s for s in seasons if s in changed or (s - 1) in changed})
-    if rebuild:
-        frame = feat.training_frame(schedule, t.betting_lines, t.teams, seasons[0], seasons[-1])
-        sinks.write_season_partitions(frame.where(F.col("season").isin(rebuild)), state.features)
-
-    # 4. retrain when needed, from the stored feature table
-    model_missing = not _model_exists(state.artifacts.model)
-    if rebuild or model_missing:
-        table = sinks.read_season_partitions(spark, state.features, jobs.TRAINING_COLUMNS)
-        split = mdl.with_split(table, val_years).checkpoint()
+
+    # 3. features of every season, compared with the stored ones
+    first, last = season_bounds(schedule)
+    frame = feat.training_frame(schedule, t.betting_lines, t.teams, first, last).checkpoint()
+    stored = _read_or_none(spark, state.features)
+    changed = changed_seasons(frame, stored)
+
+    # 4. retrain when needed; only then store what the next run compares with
+    if changed or not _model_exists(state.artifacts.model):
+        split = mdl.with_split(frame, val_years).checkpoint()
         fitted = mdl.fit(split.where(F.col("split") == mdl.TRAIN))
         sinks.save_model(fitted.pipeline, state.artifacts.model)
-        val = split.where(F.col("split") == mdl.VALIDATION)
+        games = canonical.played(canonical.schedule(schedule)).select("game_id")
+        val = split.where(F.col("split") == mdl.VALIDATION).join(games, "game_id", "left_semi")
         sinks.write_metrics(mdl.evaluate(mdl.score(fitted, val, keep=["home_win"])), state.artifacts.metrics)
+    if changed:
+        sinks.write_season_partitions(frame.where(F.col("season").isin(changed)), state.features)
+    schedule.write.mode("overwrite").parquet(state.schedule)
 
     # 5. next week's picks
     target = next_week(schedule)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from matchline.operators import features as feat
 from matchline.operators import reports
 from matchline.plans.context import Tables
 from matchline.sources import canonical
+from matchline.sources.tables import run_dir
 
 
 def _games(t: Tables) -> DataFrame:
@@ -108,7 +111,6 @@ def quarantine_schedule(spark: SparkSession, data_dir: str, clean_path: str, qua
 
 
 def schedule_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (game, problem) pair found by the schedule checks."""
-    t = Tables(spark, data_dir)
-    _, _, issues = reports.schedule_quality(t.schedules, t.teams)
-    return issues
+    """Every (game, problem) pair found by the schedule checks; clean and failing rows are stored apart."""
+    folder = run_dir(spark, "schedule-quality")
+    return quarantine_schedule(spark, data_dir, os.path.join(folder, "clean"), os.path.join(folder, "quarantine"))

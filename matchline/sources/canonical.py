@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from matchline.functions.aliases import (
     CONFERENCE_ALIASES,
@@ -71,7 +72,8 @@ def schedule(raw: DataFrame, seasons: Iterable[int] | None = None) -> DataFrame:
         _optional(df, "league", T.StringType()).alias("league"),
         F.col("season").cast("int").alias("season"),
         F.col("week").cast("int").alias("week"),
-        _optional(df, "game_type", T.StringType()).alias("game_type"),
+        # A schedule without game types holds only games that count.
+        (F.col("game_type").cast("string") if "game_type" in df.columns else F.lit("REG")).alias("game_type"),
         game_dt.alias("game_dt"),
         gameday.alias("gameday"),
         F.col("home_team").alias("home_team"),
@@ -99,7 +101,7 @@ def played(games: DataFrame) -> DataFrame:
 
 def has_favorite_column(raw_lines: DataFrame) -> bool:
     """Whether the lines name a favourite; this picks the favourite rule for the whole table."""
-    return "team_favorite_id" in raw_lines.columns
+    return {"team_favorite_id", "game_id"} <= set(raw_lines.columns)
 
 
 def betting_lines(raw: DataFrame, seasons: Iterable[int] | None = None) -> DataFrame:
@@ -115,7 +117,8 @@ def betting_lines(raw: DataFrame, seasons: Iterable[int] | None = None) -> DataF
         raw = raw.where(F.col("season").isin(sorted(set(seasons))))
     spread = column_or_null(raw, SPREAD_ALIASES, T.DoubleType())
     return raw.select(
-        F.col("game_id").cast("string").alias("game_id"),
+        # Lines without a game id match no game, which leaves the schedule's own spread.
+        _optional(raw, "game_id", T.StringType()).cast("string").alias("game_id"),
         lenient_double(spread).alias("spread_line"),
         _optional(raw, "team_favorite_id", T.StringType()).cast("string").alias("team_favorite_id"),
         lenient_double(_optional(raw, "total_close", T.DoubleType())).alias("total_close"),
@@ -181,8 +184,8 @@ def first_team_source(spark, loaders) -> DataFrame:
     """Canonical team rows from the first source that loads and has a row.
 
     ``loaders`` are callables returning a raw team DataFrame (a table read, a
-    file in another format...).  A source that fails to load or is empty is
-    skipped; with none left the result is an empty five-column table, which
+    file in another format...).  A source whose path is missing or that is empty
+    is skipped, and any other error is raised; with none left the result is an empty five-column table, which
     downstream gives 0 for the rivalry flags and the travel distance.  The
     emptiness probe reads at most one row per source.
     """
@@ -191,8 +194,12 @@ def first_team_source(spark, loaders) -> DataFrame:
             raw = load()
             if raw.limit(1).count() == 0:
                 continue
-        except Exception:
+        except FileNotFoundError:
             continue
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                continue
+            raise
         return team_rows(raw)
     return spark.createDataFrame([], TEAM_SCHEMA)
 

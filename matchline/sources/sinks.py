@@ -52,7 +52,9 @@ def write_predictions(picks: DataFrame, out_dir: str, season: int, week: int, ru
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PREDICTIONS_SCHEMA).option("header", True).csv(path)
+    """The stored picks in the order they were published."""
+    stored = spark.read.schema(PREDICTIONS_SCHEMA).option("header", True).csv(path)
+    return stored.orderBy("season", "week", "game_id")
 
 
 def write_metrics(metrics: DataFrame, path: str) -> None:
@@ -63,7 +65,7 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The stored metrics as one row; both NULL if the file is missing or malformed."""
     try:
-        rows = spark.read.schema(METRICS_SCHEMA).option("mode", "PERMISSIVE").json(path).limit(1).collect()
+        rows = spark.read.schema(METRICS_SCHEMA).option("mode", "PERMISSIVE").option("multiLine", True).json(path).limit(1).collect()
     except AnalysisException:
         rows = []
     row = rows[0] if rows else (None, None)

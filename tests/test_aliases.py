@@ -64,7 +64,7 @@ def test_team_source_fallback(spark):
     from pyspark.sql.utils import AnalysisException
 
     def missing():
-        raise AnalysisException("no such table")
+        return spark.read.parquet("/no/such/table")
 
     def empty():
         return spark.createDataFrame([], "team_abbr string")
@@ -77,6 +77,11 @@ def test_team_source_fallback(spark):
     assert none.count() == 0 and none.columns == ["team", "conference", "division", "latitude", "longitude"]
     assert canonical.team_dimension(none).count() == 0
 
+    def broken():
+        raise OSError("storage fault")
+    with pytest.raises(OSError):
+        canonical.first_team_source(spark, [broken, second])
+
 
 def test_conform_fills_and_orders_features(spark):
     from matchline.operators import features

@@ -75,11 +75,30 @@ def test_feature_table_rebuilds_only_listed_seasons(spark, sf, out_dir):
     before = sorted(tuple(r) for r in full.collect())
     again = jobs.build_feature_table(spark, sf, path, 2016, 2024)
     assert sorted(tuple(r) for r in again.collect()) == before
-    # Rebuilding 2024 alone replaces that season with its own (season-scoped) history and keeps the rest.
+    # A season rebuilt alone has the history of a full build.
     partial = jobs.build_feature_table(spark, sf, path, 2024, 2024)
-    rows = partial.collect()
-    assert sorted(tuple(r) for r in rows if r["season"] != 2024) == sorted(r for r in before if r[0] != 2024)
-    assert {r["game_id"] for r in rows if r["season"] == 2024} == {r[2] for r in before if r[0] == 2024}
+    assert sorted(tuple(r) for r in partial.collect()) == before
+
+
+def test_stored_picks_and_metrics_are_read_as_published(spark, out_dir):
+    rows = [(2024, w, f"g{w}{g}", "A", "B", "A", 60.0) for w in (9, 3) for g in range(40)]
+    picks = spark.createDataFrame(rows, sinks.PREDICTIONS_SCHEMA)
+    path = sinks.write_predictions(picks.repartition(8), out_dir, 2024, 3, datetime(2024, 1, 1))
+    assert [(r["week"], r["game_id"]) for r in sinks.read_predictions(spark, path).collect()] == sorted((r[1], r[2]) for r in rows)
+    with open(os.path.join(out_dir, "indented.json"), "w") as file:
+        file.write('{\n  "accuracy": 0.7,\n  "log_loss": 0.6\n}\n')
+    assert tuple(sinks.read_metrics(spark, os.path.join(out_dir, "indented.json")).first()) == (0.7, 0.6)
+
+
+def test_status_feed_is_merged_into_a_stored_table(spark, sf):
+    from matchline.operators import updates
+    from matchline.plans import feed
+    from matchline.plans.context import Tables
+    from matchline.sources import canonical
+
+    t = Tables(spark, sf)
+    once = updates.merge_into_schedule(canonical.schedule(t.schedules), t.schedule_updates)
+    assert sorted(map(str, feed.schedule_updates_upsert(spark, sf).collect())) == sorted(map(str, once.collect()))
 
 
 def test_train_save_load_predict(spark, sf, out_dir):

@@ -100,6 +100,11 @@ def _write(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(part, os.path.join(folder, f"{name}.npy"))
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest unsigned type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
     n = counts_of_counts.astype(float)
@@ -153,12 +158,12 @@ def train(tables: RunTables, texts: DataFrame) -> BigramModel:
         keys, at, counts = _add_up(pair_keys(first, second, bits), counts)
         first, second, bucket = first[at], second[at], key[0].as_py()
         _write(folder, f"pairs-{bucket}", keys)
-        _write(folder, f"pair-counts-{bucket}", counts.astype(np.uint32))
+        _write(folder, f"pair-counts-{bucket}", _narrow(counts))
         contexts, _, totals = _add_up(first, counts)
         place = np.searchsorted(contexts, first)
         kinds = np.stack([np.bincount(place[np.minimum(counts, 3) == i], minlength=len(contexts)) for i in (1, 2, 3)], axis=1)
         _write(folder, f"contexts-{bucket}", contexts)
-        _write(folder, f"context-counts-{bucket}", np.c_[totals, kinds])
+        _write(folder, f"context-counts-{bucket}", _narrow(np.c_[totals, kinds]))
         # For every second word: how many different words it follows, and how often it occurs.
         words, _, before = _add_up(second, np.ones(len(second), np.int64))
         _, _, occurrences = _add_up(second, counts)
@@ -171,7 +176,7 @@ def train(tables: RunTables, texts: DataFrame) -> BigramModel:
         known, _, occurrences = _add_up(words, occurrences.view(np.int64))
         _, _, before = _add_up(words, before)
         _write(folder, f"words-{key[0].as_py()}", known)
-        _write(folder, f"word-counts-{key[0].as_py()}", np.c_[before, occurrences])
+        _write(folder, f"word-counts-{key[0].as_py()}", _narrow(np.c_[before, occurrences]))
         stats = np.array([*_stats(before), len(known), occurrences.sum(), (before >= 3).sum()], np.int64).tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([stats], pa.binary())], names=["stats"])
 

@@ -11,6 +11,7 @@ file to say what is affected.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from matchline.llm.common import RunTables, arrow_schema
 
 RANGE_BYTES, FAN_OUT, SEGMENT_RANGES = 4096, 64, 256
+INFLATED_AT_ONCE = 1 << 12
 LINE_END = "\r\n"
 #: What Spark's writers add to the names of files, different for each run.
 RUN_ID = r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(-c\d+)?"
 
 
-def write_archive(records: DataFrame, folder: str) -> None:
-    """Write (record_id, uri, content) rows as uncompressed WARC files, one per partition.
+def write_archive(records: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Write (record_id, uri, content) rows as WARC files, one per partition, gzipped if asked for.
 
     Null contents and addresses are written as empty.
     """
@@ -39,13 +41,45 @@ def write_archive(records: DataFrame, folder: str) -> None:
         "",
     ]
     lines = [F.lit(x) if isinstance(x, str) else x for x in head]
-    records.select(F.concat_ws(LINE_END, *lines, content, F.lit("")).alias("value")).write.option("lineSep", LINE_END).text(folder)
+    records.select(F.concat_ws(LINE_END, *lines, content, F.lit("")).alias("value")).write.option("lineSep", LINE_END).option(
+        "compression", "gzip" if compressed else "none"
+    ).text(folder)
+
+
+def inflate(data: bytes) -> bytes:
+    """The content of gzip members one after the other, up to where they are damaged."""
+    out = []
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        try:
+            for start in range(0, len(data), INFLATED_AT_ONCE):
+                out.append(member.decompress(data[start : start + INFLATED_AT_ONCE]))
+                if member.eof:
+                    data = member.unused_data + data[start + INFLATED_AT_ONCE :]
+                    break
+            else:
+                break
+        except zlib.error:
+            break
+    return b"".join(out)
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file, content) of a replica's files; names lose the run id that Spark's writers add."""
+    """(file, content) of a replica's files, gzipped ones inflated.
+
+    Names lose the run id that Spark's writers add, so that replicas written apart agree.
+    """
     name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), RUN_ID, "")
-    return spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(folder).select(name.alias("file"), "content")
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(folder).select(name.alias("file"), "content")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data = batch.column(1)[i].as_py()
+                data = inflate(data) if data.startswith(b"\x1f\x8b") else data
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), pa.array([data], pa.binary())], names=["file", "content"])
+
+    return stored.mapInArrow(work, "file string, content binary")
 
 
 def parse_records(data: bytes) -> Iterator[tuple[int, int, str, str, bytes]]:

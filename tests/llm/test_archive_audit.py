@@ -3,7 +3,7 @@ import os
 import pytest
 
 from matchline.llm import archive_audit
-from matchline.llm.archive_audit import archive_files, audit, parse_records, read_records, write_archive
+from matchline.llm.archive_audit import archive_files, audit, inflate, parse_records, read_records, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +71,22 @@ def test_empty_archive(spark, tmp_path):
     for name in "ab":
         write_archive(spark.createDataFrame([], "record_id long, uri string, content string"), str(tmp_path / name))
     assert audit(spark, str(tmp_path / "a"), str(tmp_path / "b")).count() == 0
+
+
+def test_compressed_replicas(spark, archive, tmp_path):
+    _, rows = archive
+    records = spark.createDataFrame(rows, "record_id long, uri string, content string").coalesce(2)
+    for name, content in (("a", records), ("b", records)):
+        write_archive(content, str(tmp_path / name), compressed=True)
+    assert audit(spark, str(tmp_path / "a"), str(tmp_path / "b")).count() == 0
+    files = {r.file: bytes(r.content) for r in archive_files(spark, str(tmp_path / "a")).collect()}
+    assert sum(len(list(parse_records(d))) for d in files.values()) == len(rows)
+
+
+def test_damaged_compressed_data_is_read_as_far_as_possible():
+    import gzip
+
+    data = bytes(range(256)) * 400
+    packed = gzip.compress(data) + gzip.compress(b"more")
+    assert inflate(packed) == data + b"more"
+    assert data.startswith(inflate(packed[:200] + b"\xff" * 40 + packed[240:])[:256])

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matchline.llm.common import RunTables, arrow_schema
 
-RANGE_BYTES, FAN_OUT, SEGMENT_RANGES = 4096, 64, 256
+RANGE_BYTES, FAN_OUT = 4096, 64
 INFLATED_AT_ONCE = 1 << 12
 LINE_END = "\r\n"
 #: What Spark's writers add to the names of files, different for each run.
@@ -65,21 +66,20 @@ def inflate(data: bytes) -> bytes:
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file, content) of a replica's files, gzipped ones inflated.
+    """(file, content) of a replica's files, as stored.
 
     Names lose the run id that Spark's writers add, so that replicas written apart agree.
     """
     name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), RUN_ID, "")
-    stored = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(folder).select(name.alias("file"), "content")
+    return spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(folder).select(name.alias("file"), "content")
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                data = batch.column(1)[i].as_py()
-                data = inflate(data) if data.startswith(b"\x1f\x8b") else data
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), pa.array([data], pa.binary())], names=["file", "content"])
 
-    return stored.mapInArrow(work, "file string, content binary")
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """(file, content), gzipped files inflated, one in memory at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            data = batch.column(1)[i].as_py()
+            yield batch.column(0)[i].as_py(), inflate(data) if data.startswith(b"\x1f\x8b") else data
 
 
 def parse_records(data: bytes) -> Iterator[tuple[int, int, str, str, bytes]]:
@@ -103,26 +103,26 @@ def read_records(files: DataFrame) -> DataFrame:
     schema = arrow_schema(kind)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                file, data = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                rows = [(file, *found[:4]) for found in parse_records(data)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 5, schema)], schema=schema)
+        for file, data in _contents(batches):
+            rows = [(file, *found[:4]) for found in parse_records(data)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 5, schema)], schema=schema)
 
     return files.select("file", "content").mapInArrow(work, kind)
 
 
-def _slices(data: Column, size: int) -> Column:
-    last = F.greatest(F.lit(0), F.floor((F.length(data) - 1) / size)).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(data, i * size + 1, F.lit(size)))
+def _leaves(files: DataFrame) -> DataFrame:
+    """(file, number, hash) of every range; an empty file is one empty range."""
+    kind, size = "file string, number bigint, hash string", RANGE_BYTES
+    schema = arrow_schema(kind)
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, data in _contents(batches):
+            view = memoryview(data)
+            hashes = [sha256(view[at : at + size]).hexdigest() for at in range(0, max(1, len(data)), size)]
+            columns = [[file] * len(hashes), range(len(hashes)), hashes]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-def _leaves(files: DataFrame) -> DataFrame:
-    # In two steps, so that a large file is not copied for every range.
-    parts = files.select("file", F.posexplode(_slices(F.col("content"), RANGE_BYTES * SEGMENT_RANGES)).alias("segment", "bytes"))
-    ranges = parts.select("file", "segment", F.posexplode(_slices(F.col("bytes"), RANGE_BYTES)).alias("at", "bytes"))
-    number = F.col("segment").cast("long") * SEGMENT_RANGES + F.col("at")
-    return ranges.select("file", number.alias("number"), F.sha2("bytes", 256).alias("hash"))
+    return files.mapInArrow(work, kind)
 
 
 def _parents(nodes: DataFrame, parent: list[Column]) -> DataFrame:

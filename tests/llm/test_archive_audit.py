@@ -79,7 +79,7 @@ def test_compressed_replicas(spark, archive, tmp_path):
     for name, content in (("a", records), ("b", records)):
         write_archive(content, str(tmp_path / name), compressed=True)
     assert audit(spark, str(tmp_path / "a"), str(tmp_path / "b")).count() == 0
-    files = {r.file: bytes(r.content) for r in archive_files(spark, str(tmp_path / "a")).collect()}
+    files = {r.file: inflate(bytes(r.content)) for r in archive_files(spark, str(tmp_path / "a")).collect()}
     assert sum(len(list(parse_records(d))) for d in files.values()) == len(rows)
 
 

@@ -237,6 +237,7 @@ def repeated_spans(tables: RunTables, keyed: DataFrame, length: int = LENGTH) ->
         .filter("count > 1")
         .select("anchor", F.expr("least = most").alias("alike"), (F.col("count") > CROWDED).alias("crowded"))
     )
+    shared = tables.save(shared, "shared-anchors")  # one row per anchor, so the join can split a hot one
     runs = tables.save(runs.drop("content").join(shared, "anchor"), "shared-runs")
     wanted = runs.filter("NOT alike").groupBy(*KEYS).agg(
         F.collect_list(F.struct("start", "windows", "lead", "anchor", "crowded")).alias("runs")

@@ -13,11 +13,14 @@ groups of tasks, until one unfinished sequence remains for the whole corpus.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,9 @@ CAPACITY, OPEN_WINDOWS, END_ID, ID_BYTES = 4096, 16, 2, 4
 #: Partitions whose open windows one task merges, and the id range of a task's sequences.
 MERGED_TASKS, SEQUENCE_BITS = 64, 32
 WORD_CACHE, CACHED_BYTES = 1_000_000, 48
+#: Stands between new words that are encoded as one text.
+SEPARATOR, JOINED_WORDS = b"|", 64
+PUNCTUATION = string.punctuation.encode()
 
 COLUMNS = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, task bigint, ids binary"
 
@@ -38,7 +44,7 @@ class WordEncoder:
 
     For tokenizers that lower-case, drop white space and never join across it.  A
     text's ids are then those of its words one after the other, and words seen before
-    are looked up, with a full stop or comma behind them or without.
+    are looked up, with punctuation behind them or without.
     """
 
     def __init__(self, path: str):
@@ -46,34 +52,53 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.separator = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids[0]
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return {w: struct.pack(f"<{len(x)}I", *x.ids) for w, x in zip(words, found)}
-
-    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of new words; those of ordinary length are remembered."""
-        if len(self.known) > WORD_CACHE:
-            self.known.clear()
-        stems = {w: w[:-1] for w in words if w[-1:] in b".," and w[-2:-1].isalnum()}
-        wanted = {stems.get(w, w) for w in words} | ({b".", b","} if stems else set())
-        ids = {w: self.known[w] for w in wanted if w in self.known}
-        ids |= self._encode([w for w in wanted if w not in ids])
-        ids |= {w: ids[stem] + ids[w[-1:]] for w, stem in stems.items()}
-        self.known.update((w, i) for w, i in ids.items() if len(w) <= CACHED_BYTES)
-        return ids
+    def _encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """(word, ids); words without the separator share texts, which costs half as much."""
+        alone = [w for w in words if SEPARATOR in w]
+        together = [w for w in words if SEPARATOR not in w]
+        groups = [together[i : i + JOINED_WORDS] for i in range(0, len(together), JOINED_WORDS)]
+        texts = [b" ".join([w, SEPARATOR]) for w in alone] + [(b" %s " % SEPARATOR).join([*g, b""]) for g in groups]
+        encoded = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        for word, found in zip(alone, encoded):
+            yield word, struct.pack(f"<{len(found) - 1}I", *found.ids[:-1])
+        for group, found in zip(groups, encoded[len(alone) :]):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.separator) * ID_BYTES
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, ends.tolist(), strict=True):
+                yield word, data[start:end]
+                start = end + ID_BYTES
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add new words; letters or digits and the punctuation behind them are looked up apart."""
+        parts, wanted = [], set()
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:
+                tail = word[len(stem) :]
+                parts.append((word, stem, tail))
+                wanted.update((stem, tail))
+            else:
+                wanted.add(word)
+        known = self.known
+        known.update(self._encode(list(wanted.difference(known))))
+        known.update((word, known[stem] + known[tail]) for word, stem, tail in parts)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         # Special tokens are written in lower case, and their strings in capitals are ordinary text.
         rows = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        found = [list(map(self.known.get, words)) for words in rows]
-        new = {w for words, ids in zip(rows, found) for w, i in zip(words, ids) if i is None}
-        if new:
-            new = self._learn(new)
-            found = [[new[w] if i is None else i for w, i in zip(words, ids)] for words, ids in zip(rows, found)]
-        return [b"".join(ids) for ids in found]
+        if len(self.known) > WORD_CACHE:
+            self.known.clear()
+        new = set(chain.from_iterable(rows)).difference(self.known)
+        self._learn(new)
+        found = [b"".join(map(self.known.__getitem__, words)) for words in rows]
+        for word in new:
+            if len(word) > CACHED_BYTES:
+                del self.known[word]
+        return found
 
 
 @lru_cache(maxsize=1)

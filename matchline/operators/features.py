@@ -239,14 +239,22 @@ def training_frame(
     raw_teams: DataFrame,
     start: int,
     end: int,
+    scope: str = "all",
+    played_only: bool = False,
 ) -> DataFrame:
     """Keys, label and the sixteen features for every regular-season game of start..end.
 
     History for form and rest runs across the loaded seasons; previous-season
-    strength comes from start - 1 .. end.
+    strength comes from start - 1 .. end.  ``scope="season"`` starts form and rest
+    anew each season, as the weekly frame does.  With ``played_only`` games without
+    a result are left out; otherwise they count as home losses.
     """
+    if scope not in ("all", "season"):
+        raise ValueError(f"scope must be all or season, not {scope}")
     years = list(range(int(start), int(end) + 1))
     reg = canonical.regular_season(canonical.schedule(raw_schedules, history.lookback_seasons(years)))
+    if played_only:
+        reg = canonical.played(reg)
     games = history.with_event_time(
         reg.where(F.col("season").between(int(start), int(end))),
         canonical.has_date_column(raw_schedules),
@@ -254,7 +262,7 @@ def training_frame(
     games = history.label(games)
     priors = history.prior_season_strength(reg, years)
     teams = canonical.team_dimension(raw_teams)
-    folded = side_features(games, teams, priors, by_season=False)
+    folded = side_features(games, teams, priors, by_season=scope == "season")
     lines_one = canonical.lines_one_per_game(canonical.betting_lines(raw_lines))
     return _assemble(games, lines_one, canonical.has_favorite_column(raw_lines), folded, True)
 
@@ -280,8 +288,9 @@ def inference_frame(
     priors = history.prior_season_strength(reg, [season])
     teams = canonical.team_dimension(raw_teams)
     folded = side_features(games, teams, priors, by_season=True)
-    lines_one = canonical.lines_one_per_game(canonical.betting_lines(raw_lines))
     target = games if week is None else games.where(F.col("week") == int(week))
+    lines = canonical.betting_lines(raw_lines).join(target.select("game_id"), "game_id", "left_semi")
+    lines_one = canonical.lines_one_per_game(lines)
     return _assemble(target, lines_one, canonical.has_favorite_column(raw_lines), folded, False)
 
 

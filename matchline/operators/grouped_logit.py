@@ -23,10 +23,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchline.functions.columns import sigmoid
 
@@ -43,17 +45,6 @@ class GroupModel:
     C: float
 
 
-def _sql_literal(v) -> str:
-    """A SQL literal that reads back exactly the given Python value."""
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return f"{v}L" if abs(v) >= 2**31 else str(v)
-    if isinstance(v, float):
-        return f"CAST('{v!r}' AS DOUBLE)"
-    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _key(row, group_cols) -> tuple:
     return tuple(row[g] for g in group_cols)
 
@@ -85,15 +76,17 @@ def _linear(features: Sequence[str]) -> Column:
     return eta
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], columns: dict[str, str]) -> DataFrame:
+    """Rows as a table whose size Spark knows, so that it can choose the join."""
+    schema = T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+    return spark.createDataFrame(pa.table([pa.array(values) for values in zip(*rows)], names=schema.names), schema)
+
+
 def _with_params(df: DataFrame, spark: SparkSession, models, group_cols, features, schema_types) -> DataFrame:
     rows = _params_rows(models)
-    schema = ", ".join(
-        [f"{g} {schema_types[g]}" for g in group_cols]
-        + ["_b double", "_w array<double>", "_mean array<double>", "_scale array<double>", "_active array<boolean>"]
-    )
-    params = spark.createDataFrame(rows, schema)
-    # One row per group, and the group list is already on the driver: a proven bound.
-    return df.join(F.broadcast(params), list(group_cols), "inner")
+    kinds = {"_b": "double", "_w": "array<double>", "_mean": "array<double>", "_scale": "array<double>", "_active": "array<boolean>"}
+    params = _small_table(spark, rows, {**{g: schema_types[g] for g in group_cols}, **kinds})
+    return df.join(params, list(group_cols), "inner")
 
 
 def fit_grouped(
@@ -151,22 +144,12 @@ def fit_grouped(
         for _ in range(max_iter):
             if not pending:
                 break
-            # The current coefficients travel inside the plan as a literal map from
-            # group to (intercept, weights): one entry per group, no join needed.
-            entries = []
-            for k, m in pending.items():
-                key_sql = "named_struct(" + ", ".join(
-                    f"'{c}', {_sql_literal(v)}" for c, v in zip(group_cols, k)) + ")"
-                coef_sql = "array(" + ", ".join(
-                    _sql_literal(float(x)) for x in (m.intercept, *m.weights)) + ")"
-                entries += [key_sql, coef_sql]
-            gkey = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in group_cols) + ")"
-            theta_sql = f"map({', '.join(entries)})[{gkey}]"
+            coefficients = [(*k, [float(x) for x in (m.intercept, *m.weights)]) for k, m in pending.items()]
+            theta = _small_table(spark, coefficients, {**{g: schema_types[g] for g in group_cols}, "_t": "array<double>"})
             eta = F.expr("_t[0] + " + " + ".join(f"_t[{j + 1}] * {n}" for j, n in enumerate(zs)))
             # Per-row quantities are projected once; the aggregate only multiplies columns.
             rows = (
-                data.select(*group_cols, *zs, "_y", F.expr(theta_sql).alias("_t"))
-                .where(F.col("_t").isNotNull())
+                data.join(theta, group_cols)
                 .select(*group_cols, *zs, "_y", eta.alias("_eta"))
                 .select(
                     *group_cols, *zs,

@@ -288,7 +288,7 @@ def biggest_upsets(games: DataFrame, lines_one: DataFrame, k: int = 5) -> DataFr
         F.abs(F.col("home_score") - F.col("away_score")).alias("margin"),
     )
     order = [F.desc(F.abs(F.col("spread"))), F.desc("margin"), F.asc("game_id")]
-    ranked = top_k_per_group(ups, ["season"], order, k, rank_col="upset_rank", salt_cols=["game_id"])
+    ranked = top_k_per_group(ups, ["season"], order, k, rank_col="upset_rank")
     return ranked.select(
         "season", F.col("upset_rank").cast("int").alias("upset_rank"), "game_id", "underdog", "spread", "margin"
     )
@@ -329,8 +329,8 @@ def league_season_summary(games: DataFrame) -> DataFrame:
 
 
 def repaired_game_id(game_id):
-    """Trim, upper-case and turn a ``-`` at position 5 into ``_``."""
-    t = F.upper(F.trim(game_id))
+    """Drop white space around it, upper-case and turn a ``-`` at position 5 into ``_``."""
+    t = F.upper(F.regexp_replace(game_id, r"^\s+|\s+$", ""))
     return F.when(F.substring(t, 5, 1) == "-", F.overlay(t, F.lit("_"), 5, 1)).otherwise(t)
 
 

@@ -1,11 +1,7 @@
-"""Top-k rows per group without funnelling a whole group through one task.
-
-A plain ``row_number`` window sorts every row of a group in one task, so one
-hot group (a season with most of the rows) would stall the job.  Here each
-group is first cut into ``buckets`` slices by a hash of a row key; every slice
-keeps only its own top k, and a second window ranks the at most
-``k * buckets`` survivors per group.  The result is exact: a row in the global
-top k is necessarily in the top k of its slice.
+"""Top-k rows, per group or overall.
+
+A ranking window that is filtered to its first k rows keeps only the best k per
+group and task before the shuffle, so a hot group stays cheap.
 """
 
 from __future__ import annotations
@@ -16,22 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order: Sequence[Column],
-    k: int,
-    rank_col: str = "rank",
-    salt_cols: Sequence[str] | None = None,
-    buckets: int = 32,
-) -> DataFrame:
+def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k inside each group by ``order`` (which must be a total order)."""
-    salt_src = [F.col(c) for c in (salt_cols or df.columns)]
-    salted = df.withColumn("_slice", F.pmod(F.xxhash64(*salt_src), F.lit(buckets)))
-    w1 = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
-    local = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_slice")
-    w2 = Window.partitionBy(*group_cols).orderBy(*order)
-    return local.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
+    return ranked.where(F.col(rank_col) <= k)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

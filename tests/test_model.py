@@ -93,3 +93,18 @@ def test_fit_reaches_the_regularised_optimum(spark, sf, C):
     Zs = np.where(s == 0, 0.0, (Xs - m) / np.where(s == 0, 1.0, s))
     p = 1 / (1 + np.exp(-(w[0] + Zs @ w[1:])))
     assert np.abs(p - scored["p_home"].to_numpy()).max() < 1e-6
+
+
+@pytest.mark.parametrize("name", ["weekly_picks", "pick_summary_lines"])
+def test_picks_of_a_week_with_games(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.1"
+    got = CLOSED_FORM[name](spark, data_dir)
+    assert got.count() > 0
+    assert_same_rows(got, reference_sql(name), data_dir)
+
+
+def test_even_odds_pick_the_home_team(spark):
+    rows = [("g1", 0.5), ("g2", 0.4775), ("g3", 0.725)]
+    scored = spark.createDataFrame([(2024, 1, g, "AWY", "HOM", p) for g, p in rows], "season int, week int, game_id string, away_team string, home_team string, p_home double")
+    got = [(r.pred_winner, r.win_prob) for r in modeling.picks(scored).collect()]
+    assert got == [("HOM", 50.0), ("AWY", 52.2), ("HOM", 72.5)]

@@ -14,7 +14,7 @@ def test_top_k_per_group_matches_plain_ranking(spark):
     rows = [(0 if rnd.random() < 0.66 else rnd.randrange(1, 20), i, rnd.randrange(0, 50)) for i in range(5000)]
     df = spark.createDataFrame(rows, "g int, id int, score int")
     order = [F.desc("score"), F.asc("id")]
-    got = top_k_per_group(df, ["g"], order, 5, rank_col="r", salt_cols=["id"], buckets=7)
+    got = top_k_per_group(df, ["g"], order, 5, rank_col="r")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("r <= 5")
     assert sorted(tuple(r) for r in got.select("g", "r", "id").collect()) == sorted(
         tuple(r) for r in want.select("g", "r", "id").collect()

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("schedules", "betting_lines", "teams", "sportsbooks", "line_quotes", "schedule_updates")
+TABLES = ("schedules", "betting_lines", "teams", "sportsbooks", "line_quotes", "schedule_updates", "published_picks")
 
 
 def duckdb_rows(sql: str, data_dir: str, tables: dict | None = None) -> pd.DataFrame:

@@ -44,7 +44,7 @@ def write_archive(records: DataFrame, folder: str, compressed: bool = False) ->
     lines = [F.lit(x) if isinstance(x, str) else x for x in head]
     records.select(F.concat_ws(LINE_END, *lines, content, F.lit("")).alias("value")).write.option("lineSep", LINE_END).option(
         "compression", "gzip" if compressed else "none"
-    ).text(folder)
+    ).option("zlib.compress.level", "BEST_SPEED").text(folder)
 
 
 def inflate(data: bytes) -> bytes:

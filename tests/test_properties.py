@@ -68,3 +68,15 @@ def test_one_row_per_game_and_no_null_features(spark, data_root):
     assert frame.count() == frame.select("game_id").distinct().count()
     nulls = frame.select([F.sum(F.col(f).isNull().cast("int")).alias(f) for f in FEATURES]).first()
     assert all(v == 0 for v in nulls)
+
+
+def test_training_and_weekly_frames_agree_under_one_scope(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    tables = [spark.read.parquet(f"{d}/{t}.parquet") for t in ("schedules", "betting_lines", "teams")]
+    weekly = feat.inference_frame(*tables, 2023, None)
+    train = feat.training_frame(*tables, 2022, 2023, scope="season").where("season = 2023").select(weekly.columns)
+    assert weekly.count() > 0
+    assert weekly.exceptAll(train).isEmpty() and train.exceptAll(weekly).isEmpty()
+    every, played = (feat.training_frame(*tables, 2022, 2025, played_only=p).select("game_id") for p in (False, True))
+    scored = tables[0].where("nanvl(home_score, NULL) IS NOT NULL AND nanvl(away_score, NULL) IS NOT NULL").select("game_id")
+    assert played.count() == every.join(scored, "game_id", "left_semi").count() < every.count()

@@ -225,6 +225,7 @@ def _count_windows(tables: RunTables, chunks: DataFrame, length: int) -> DataFra
 
     windows = tables.save(chunks.mapInArrow(work, kind), "crowded-windows")
     repeated = windows.groupBy("high", "low").count().filter("count > 1").select("high", "low")
+    repeated = tables.save(repeated, "repeated-windows")  # one row per window, so the join can split a hot one
     return windows.join(repeated, ["high", "low"]).select(*KEYS, "start", (F.col("start") + 1).alias("stop"))
 
 

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,7 +211,7 @@ def _cut_chunks(texts_and_runs: DataFrame, length: int) -> DataFrame:
 
 
 def _count_windows(tables: RunTables, chunks: DataFrame, length: int) -> DataFrame:
-    """Spans of one window each, for windows that occur more than once, by hash."""
+    """Spans of neighbouring windows that occur more than once, counted by hash."""
     kind = f"{KEYS[0]} bigint, {KEYS[1]} bigint, start int, high bigint, low bigint"
     schema = arrow_schema(kind)
 
@@ -226,7 +226,11 @@ def _count_windows(tables: RunTables, chunks: DataFrame, length: int) -> DataFra
     windows = tables.save(chunks.mapInArrow(work, kind), "crowded-windows")
     repeated = windows.groupBy("high", "low").count().filter("count > 1").select("high", "low")
     repeated = tables.save(repeated, "repeated-windows")  # one row per window, so the join can split a hot one
-    return windows.join(repeated, ["high", "low"]).select(*KEYS, "start", (F.col("start") + 1).alias("stop"))
+    # Neighbouring windows become one span before a document's spans are collected.
+    place = F.dense_rank().over(Window.partitionBy(*KEYS).orderBy("start"))
+    found = windows.join(repeated, ["high", "low"]).select(*KEYS, "start", (F.col("start") - place).alias("shift"))
+    spans = found.groupBy(*KEYS, "shift").agg(F.min("start").alias("start"), (F.max("start") + 1).alias("stop"))
+    return tables.save(spans.drop("shift"), "crowded-spans")
 
 
 def repeated_spans(tables: RunTables, keyed: DataFrame, length: int = LENGTH) -> DataFrame:

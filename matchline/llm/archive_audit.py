@@ -4,14 +4,16 @@ An audit hashes every archive file of a replica in ordered offset ranges.  The
 ranges are the leaves of a tree: each node hashes its children, file by file, then
 groups of files, up to one root per replica.  Replicas are compared from the root
 down, and only below nodes that differ, so agreeing parts cost one comparison.
-The records that overlap a damaged range are then read from the intact replica's
-file to say what is affected.
+The records of the files with such ranges are then hashed one by one in both
+replicas and matched by their ids, wherever they stand, so that neither an intact
+neighbour of a damaged record nor one that merely moved counts as damaged.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -24,6 +26,8 @@ from matchline.llm.common import RunTables, arrow_schema
 RANGE_BYTES, FAN_OUT = 4096, 64
 INFLATED_AT_ONCE = 1 << 12
 LINE_END = "\r\n"
+RECORD_START = re.compile(rb"WARC/\d+\.\d+\r\n")
+RECORD_END = b"\r\n\r\n"
 #: What Spark's writers add to the names of files, different for each run.
 RUN_ID = r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(-c\d+)?"
 
@@ -83,29 +87,46 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def parse_records(data: bytes) -> Iterator[tuple[int, int, str, str, bytes]]:
-    """(offset, length, record id, address, content) of each record; stops where no record starts."""
-    at = 0
-    while at < len(data):
+    """(offset, length, record id, address, content) of each record.
+
+    A record that does not end where its length says reaches to the next start of one.
+    """
+    found = RECORD_START.search(data)
+    while found:
+        at = found.start()
         head = data.find(b"\r\n\r\n", at)
         fields = dict(re.findall(rb"(?m)^([\w-]+): ([^\r]*)", data[at:head])) if head > 0 else {}
-        if not data.startswith(b"WARC/", at) or not fields.get(b"Content-Length", b"").isdigit():
-            return
+        if not fields.get(b"Content-Length", b"").isdigit():
+            found = RECORD_START.search(data, found.end())
+            continue
         begin = head + 4
-        end = begin + int(fields[b"Content-Length"])
+        end = min(begin + int(fields[b"Content-Length"]), len(data))
+        stop = end + len(RECORD_END)
+        found = RECORD_START.match(data, stop)
+        if not found and stop != len(data):
+            found = RECORD_START.search(data, begin)
+        if data[end:stop] != RECORD_END:
+            end = stop = found.start() if found else len(data)
         record = re.sub(r"^<urn:record:|>$", "", fields.get(b"WARC-Record-ID", b"").decode("utf-8", "replace"))
-        yield at, end + 4 - at, record, fields.get(b"WARC-Target-URI", b"").decode("utf-8", "replace"), data[begin:end]
-        at = end + 4
+        yield at, stop - at, record, fields.get(b"WARC-Target-URI", b"").decode("utf-8", "replace"), data[begin:end]
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """(file, offset, length, record_id, uri) of every record."""
-    kind = "file string, offset bigint, length bigint, record_id string, uri string"
+    """(file, offset, length, record_id, uri, hash, copy) of every record.
+
+    ``hash`` covers the whole record; ``copy`` counts equal records of a file from 0.
+    """
+    kind = "file string, offset bigint, length bigint, record_id string, uri string, hash string, copy bigint"
     schema = arrow_schema(kind)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, data in _contents(batches):
-            rows = [(file, *found[:4]) for found in parse_records(data)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 5, schema)], schema=schema)
+            view, seen, rows = memoryview(data), Counter(), []
+            for at, length, record, uri, _ in parse_records(data):
+                digest = sha256(view[at : at + length]).hexdigest()
+                rows.append((file, at, length, record, uri, digest, seen[digest]))
+                seen[digest] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 7, schema)], schema=schema)
 
     return files.select("file", "content").mapInArrow(work, kind)
 
@@ -178,16 +199,26 @@ def audit(spark: SparkSession, intact: str, replica: str) -> DataFrame:
     """The records of the intact replica that the other one has damaged or lost.
 
     One row per record: ``file, offset, length, record_id, uri, state, n_ranges``.
-    ``state`` is ``missing`` if the replica lacks a range of the record, else
-    ``changed``.  Replicas that agree, and empty ones, give no rows.
+    ``state`` is ``changed`` if the replica's file has another record of that id, else
+    ``missing``; ``n_ranges`` counts the differing ranges that the record overlaps.
+    A file that differs though all its records are whole, as with data between them,
+    gives a row without a record.  Replicas that agree, and empty ones, give no rows.
     """
     tables = RunTables(spark, "archive-audit")
     ours, theirs = archive_files(spark, intact), archive_files(spark, replica)
     ranges = tables.save(damaged_ranges(tables, ours, theirs).filter("state != 'added'"), "damaged")
-    records = read_records(ours.join(ranges.select("file").distinct(), "file", "left_semi"))
+    files = ranges.select("file").distinct()
+    first, second = (tables.save(read_records(side.join(files, "file", "left_semi")), "records") for side in (ours, theirs))
+    same = ["file", "record_id", "hash", "copy"]
+    others = second.join(first, same, "left_anti").select("file", "record_id", F.lit("changed").alias("state")).distinct()
     touched = F.sequence(F.floor(F.col("offset") / RANGE_BYTES), F.floor((F.col("offset") + F.col("length") - 1) / RANGE_BYTES))
-    return tables.finish(
-        records.withColumn("number", F.explode(touched)).join(ranges, ["file", "number"])
-        .groupBy("file", "offset", "length", "record_id", "uri")
-        .agg(F.max("state").alias("state"), F.count(F.lit(1)).alias("n_ranges"))
+    damaged = (
+        first.join(second, same, "left_anti")
+        .withColumn("number", F.explode(touched)).join(ranges.select("file", "number"), ["file", "number"])
+        .groupBy("file", "offset", "length", "record_id", "uri").agg(F.count(F.lit(1)).alias("n_ranges"))
+        .join(others, ["file", "record_id"], "left")
+        .select("file", "offset", "length", "record_id", "uri", F.coalesce("state", F.lit("missing")).alias("state"), "n_ranges")
     )
+    damaged = tables.save(damaged, "damaged-records")
+    unexplained = ranges.join(damaged, "file", "left_anti").groupBy("file").agg(F.max("state").alias("state"), F.count(F.lit(1)).alias("n_ranges"))
+    return tables.finish(damaged.unionByName(unexplained, allowMissingColumns=True))

@@ -52,11 +52,36 @@ def test_only_damaged_records_are_found(spark, archive, tmp_path, monkeypatch):
     found = audit(spark, folder, replica).collect()
     want = set()
     for file in archive_files(spark, folder).collect():
-        at = where[file.file.split("-")[1][:5]] // 64
-        want |= {(file.file, r[0]) for r in parse_records(bytes(file.content)) if r[0] // 64 <= at <= (r[0] + r[1] - 1) // 64}
+        at = where[file.file.split("-")[1][:5]]
+        want |= {(file.file, r[0]) for r in parse_records(bytes(file.content)) if r[0] <= at < r[0] + r[1]}
+    assert len(want) == 3
     assert {(r.file, r.offset) for r in found} == want and {r.state for r in found} == {"changed"}
 
 
+@pytest.mark.parametrize("change", [lambda d, at: d[:at] + b"x" + d[at:], lambda d, at: d[:at] + d[at + 1 :]])
+def test_records_after_a_gained_or_lost_byte_are_intact(spark, archive, tmp_path, monkeypatch, change):
+    """The byte is deliberately put in or left out within the text of one page."""
+    monkeypatch.setattr(archive_audit, "RANGE_BYTES", 64)
+    folder, _ = archive
+    replica = copy(folder, tmp_path / "shifted", lambda name, data: change(data, data.index(b"page 100 ") + 2) if b"page 100 " in data else data)
+    assert [(r.record_id, r.state) for r in audit(spark, folder, replica).collect()] == [("100", "changed")]
+
+
+def test_left_out_record_and_data_between_records(spark, archive, tmp_path):
+    """Two of the replica's files are deliberately changed at the borders of records."""
+    folder, _ = archive
+    names = sorted(n for n in os.listdir(folder) if n.startswith("part"))
+
+    def change(name, data):
+        at, length, *_ = list(parse_records(data))[5]
+        return {names[0]: data[:at] + data[at + length :], names[1]: data[:at] + b"stray" + data[at:]}.get(name, data)
+
+    found = audit(spark, folder, copy(folder, tmp_path / "edited", change)).orderBy("file").collect()
+    with open(os.path.join(folder, names[0]), "rb") as file:
+        left_out = list(parse_records(file.read()))[5][2]
+    assert [(r.record_id, r.state) for r in found] == [(left_out, "missing"), (None, "changed")]
+
+
 def test_lost_file_and_cut_file(spark, archive, tmp_path):
     folder, rows = archive
     names = sorted(n for n in os.listdir(folder) if n.startswith("part"))

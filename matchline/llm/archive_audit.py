@@ -196,18 +196,20 @@ def damaged_ranges(tables: RunTables, ours: DataFrame, theirs: DataFrame) -> Dat
 
 
 def audit(spark: SparkSession, intact: str, replica: str) -> DataFrame:
-    """The records of the intact replica that the other one has damaged or lost.
+    """The records of the intact replica that the other one has damaged or lost, and what only that one has.
 
     One row per record: ``file, offset, length, record_id, uri, state, n_ranges``.
     ``state`` is ``changed`` if the replica's file has another record of that id, else
     ``missing``; ``n_ranges`` counts the differing ranges that the record overlaps.
-    A file that differs though all its records are whole, as with data between them,
-    gives a row without a record.  Replicas that agree, and empty ones, give no rows.
+    Ranges past the end of the intact file, or in a file that only the replica has, give
+    one row per file with state ``added`` and no record.  So do, with their own state, the
+    ranges of a file that differs though all its records are whole, as with data between
+    them.  Replicas that agree, and empty ones, give no rows.
     """
     tables = RunTables(spark, "archive-audit")
     ours, theirs = archive_files(spark, intact), archive_files(spark, replica)
-    ranges = tables.save(damaged_ranges(tables, ours, theirs).filter("state != 'added'"), "damaged")
-    files = ranges.select("file").distinct()
+    ranges = tables.save(damaged_ranges(tables, ours, theirs), "damaged")
+    files = ranges.filter("state != 'added'").select("file").distinct()
     first, second = (tables.save(read_records(side.join(files, "file", "left_semi")), "records") for side in (ours, theirs))
     same = ["file", "record_id", "hash", "copy"]
     others = second.join(first, same, "left_anti").select("file", "record_id", F.lit("changed").alias("state")).distinct()
@@ -220,5 +222,7 @@ def audit(spark: SparkSession, intact: str, replica: str) -> DataFrame:
         .select("file", "offset", "length", "record_id", "uri", F.coalesce("state", F.lit("missing")).alias("state"), "n_ranges")
     )
     damaged = tables.save(damaged, "damaged-records")
-    unexplained = ranges.join(damaged, "file", "left_anti").groupBy("file").agg(F.max("state").alias("state"), F.count(F.lit(1)).alias("n_ranges"))
-    return tables.finish(damaged.unionByName(unexplained, allowMissingColumns=True))
+    added = ranges.filter("state = 'added'")
+    unexplained = ranges.filter("state != 'added'").join(damaged, "file", "left_anti")
+    without_record = added.unionByName(unexplained).groupBy("file", "state").agg(F.count(F.lit(1)).alias("n_ranges"))
+    return tables.finish(damaged.unionByName(without_record, allowMissingColumns=True))

@@ -82,6 +82,18 @@ def test_left_out_record_and_data_between_records(spark, archive, tmp_path):
     assert [(r.record_id, r.state) for r in found] == [(left_out, "missing"), (None, "changed")]
 
 
+def test_data_that_only_the_replica_has(spark, archive, tmp_path, monkeypatch):
+    """One file is deliberately made longer, and one more is put beside the others."""
+    monkeypatch.setattr(archive_audit, "RANGE_BYTES", 64)
+    folder, _ = archive
+    first = min(n for n in os.listdir(folder) if n.startswith("part"))
+    replica = copy(folder, tmp_path / "longer", lambda name, data: data + b"~" * (-len(data) % 64 + 100) if name == first else data)
+    with open(os.path.join(replica, "part-more"), "wb") as file:
+        file.write(b"~" * 200)
+    found = audit(spark, folder, replica).filter("state = 'added'").orderBy("file").collect()
+    assert [(r.n_ranges, r.record_id, r.offset) for r in found] == [(2, None, None), (4, None, None)]
+
+
 def test_lost_file_and_cut_file(spark, archive, tmp_path):
     folder, rows = archive
     names = sorted(n for n in os.listdir(folder) if n.startswith("part"))

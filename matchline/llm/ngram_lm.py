@@ -1,18 +1,20 @@
-"""An interpolated modified Kneser-Ney bigram model over all training documents.
-
-Every task counts the word pairs of its own texts.  The counts are shuffled as
-packed arrays, one per range of first words, so a frequent pair costs one entry per
-task.  The merged counts are written as sorted arrays of 64-bit hashes to the shared
-folder, which workers map into memory to score texts; only the pages they touch are
-read.  The probability of a word after another one is the discounted share of the
-pair plus, for the mass set free, the share of pairs that the word ends.
+"""An interpolated modified Kneser-Ney n-gram model over all training documents.
+
+Every task counts the n-grams of its own texts.  The counts are shuffled as packed
+arrays, one per range of last but one words, so a frequent n-gram costs one entry per
+task, and all shorter n-grams but the single words are found in the same range.  The
+merged counts are written as sorted arrays of 64-bit hashes to the shared folder,
+which workers map into memory to score texts; only the pages they touch are read.
+The probability of a word after others is the discounted share of the n-gram plus,
+for the mass set free, the probability after one word less.  For a single word that
+is the share of pairs that it ends.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -27,10 +29,12 @@ from matchline.llm.common import RunTables, arrow_schema, documents, fold, texts
 #: Stand for the start of a text as first word and for its end as last one.
 START, END = np.uint64(1), np.uint64(2)
 TOKENS_AT_ONCE = 1 << 20
+#: Words in the longest n-grams.
+ORDER = 3
 #: Added to every count by the comparison model without context.
 SMOOTHING = 0.1
 MIX = np.uint64(0x9E3779B97F4A7C15)
-PACKED = "bucket int, first binary, second binary, counts binary"
+PACKED = "bucket int, words binary, details binary, counts binary"
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -40,31 +44,41 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.append(hashes, END)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
-    """Hashes of word pairs, in the order of their first word's range."""
-    mixed = (first ^ first >> np.uint64(31)) * MIX + second
+def _keys(rows: np.ndarray, near: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes of rows of words, in the order of the ranges of ``near``."""
+    mixed = rows[:, 0]
+    for i in range(1, rows.shape[1]):
+        mixed = (mixed ^ mixed >> np.uint64(31)) * MIX + rows[:, i]
     mixed = (mixed ^ mixed >> np.uint64(29)) * MIX
-    return first >> np.uint64(64 - bits) << np.uint64(64 - bits) | mixed >> np.uint64(bits)
+    return near >> np.uint64(64 - bits) << np.uint64(64 - bits) | mixed >> np.uint64(bits)
 
 
-def _texts_to_pairs(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(first, second, tokens per text) for lots of texts."""
+def gram_keys(grams: np.ndarray, bits: int) -> np.ndarray:
+    return _keys(grams, grams[:, -2], bits)
+
+
+def context_keys(grams: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes of all words but the last, in the same ranges as the n-grams."""
+    return _keys(grams[:, :-1], grams[:, -2], bits)
+
+
+def _texts_to_grams(texts: Iterable[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(n-grams, tokens per text) for lots of texts."""
     lot, size = [], 0
     for text in texts:
         lot.append(word_hashes(text))
         size += len(lot[-1])
         if size >= TOKENS_AT_ONCE:
-            yield _chain(lot)
+            yield _chain(lot, order)
             lot, size = [], 0
     if lot:
-        yield _chain(lot)
+        yield _chain(lot, order)
 
 
-def _chain(lot: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    sizes, second = np.array([len(x) for x in lot]), np.concatenate(lot)
-    first = np.roll(second, 1)
-    first[np.cumsum(sizes) - sizes] = START
-    return first, second, sizes
+def _chain(lot: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+    sizes, last = np.array([len(x) for x in lot]), np.concatenate(lot)
+    place = np.arange(len(last)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.stack([np.where(place >= back, np.roll(last, back), START) for back in range(order - 1, -1, -1)], axis=1), sizes
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,20 +89,36 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[begins], order[begins], np.add.reduceat(counts[order], begins) if len(keys) else counts
 
 
-def _pack(values: np.ndarray, bits: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row per range of ``values``, which are in order."""
-    bucket = (values >> np.uint64(64 - bits)).astype(np.int64)
+def _pack(ranges: np.ndarray, bits: int, row: Callable[[slice], tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One row of arrays per range of ``ranges``, which are in order."""
+    bucket = (ranges >> np.uint64(64 - bits)).astype(np.int64)
     edges = np.searchsorted(bucket, np.arange((1 << bits) + 1))
-    rows = [(b, *(c[edges[b] : edges[b + 1]].tobytes() for c in columns)) for b in np.unique(bucket).tolist()]
+    rows = [(b, *(c.tobytes() for c in row(slice(edges[b], edges[b + 1])))) for b in np.unique(bucket).tolist()]
     schema = arrow_schema(PACKED)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 4, schema)], schema=schema)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+def _pack_grams(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different words, the places of the n-grams' words among them, and the counts."""
+    words, places = np.unique(grams, return_inverse=True)
+    return words, places.astype(np.min_scalar_type(len(words))), counts
+
+
+def _unpack_grams(batches: Iterator[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = [], []
+    for batch in batches:
+        for words, places, count in zip(*(batch.column(name) for name in ("words", "details", "counts"))):
+            words = np.frombuffer(words.as_py(), np.uint64)
+            grams.append(words[np.frombuffer(places.as_py(), np.min_scalar_type(len(words)))].reshape(-1, order))
+            counts.append(np.frombuffer(count.as_py(), np.int64))
+    return np.concatenate(grams), np.concatenate(counts)
+
+
+def _unpack_words(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     table = pa.Table.from_batches(batches)
     return [
         np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        for name, kind in (("first", np.uint64), ("second", np.uint64), ("counts", np.int64))
+        for name, kind in (("words", np.uint64), ("details", np.int64), ("counts", np.int64))
     ]
 
 
@@ -116,15 +146,16 @@ def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class BigramModel:
-    """Where the arrays are, and the totals that scoring needs."""
+class NgramModel:
+    """Where the arrays are, and the totals that scoring needs; ``discounts`` has a row per length from 2 on."""
 
     folder: str
+    order: int
     bits: int
     tokens: int
     words: int
     pairs: int
-    pair_discounts: np.ndarray
+    discounts: np.ndarray
     word_discounts: np.ndarray
     word_rest: float
 
@@ -140,65 +171,74 @@ def _shared_path(folder: str) -> str:
     return parsed.path
 
 
-def train(tables: RunTables, texts: DataFrame) -> BigramModel:
-    """Count all rows of ``texts`` (one column) and write the arrays below the run's folder."""
+def train(tables: RunTables, texts: DataFrame, order: int = ORDER) -> NgramModel:
+    """Count the n-grams of up to ``order`` words in all rows of ``texts`` (one column) and write the arrays below the run's folder."""
+    if order < 2:
+        raise ValueError(f"the model needs n-grams of two words at least, not {order}")
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(16, max(4, partitions.bit_length()))
+    bits = min(16, max(4, partitions.bit_length()) + 2)
     folder = os.path.join(_shared_path(tables.folder), "model")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, second, _ in _texts_to_pairs(texts_of(batch.column(0))):
-                keys, at, counts = _add_up(pair_keys(first, second, bits), np.ones(len(first), np.int64))
-                yield _pack(keys, bits, first[at], second[at], counts)
+            for grams, _ in _texts_to_grams(texts_of(batch.column(0)), order):
+                keys, at, counts = _add_up(gram_keys(grams, bits), np.ones(len(grams), np.int64))
+                yield _pack(keys, bits, lambda part: _pack_grams(grams[at[part]], counts[part]))
 
-    def merge_pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_grams(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.makedirs(folder, exist_ok=True)
-        first, second, counts = _unpack(batches)
-        keys, at, counts = _add_up(pair_keys(first, second, bits), counts)
-        first, second, bucket = first[at], second[at], key[0].as_py()
-        _write(folder, f"pairs-{bucket}", keys)
-        _write(folder, f"pair-counts-{bucket}", _narrow(counts))
-        contexts, _, totals = _add_up(first, counts)
-        place = np.searchsorted(contexts, first)
-        kinds = np.stack([np.bincount(place[np.minimum(counts, 3) == i], minlength=len(contexts)) for i in (1, 2, 3)], axis=1)
-        _write(folder, f"contexts-{bucket}", contexts)
-        _write(folder, f"context-counts-{bucket}", _narrow(np.c_[totals, kinds]))
-        # For every second word: how many different words it follows, and how often it occurs.
-        words, _, before = _add_up(second, np.ones(len(second), np.int64))
-        _, _, occurrences = _add_up(second, counts)
-        yield _pack(words, bits, words, occurrences, before)
-        stats = np.array([*_stats(counts), len(counts)], np.int64).tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip([[-1], [b""], [b""], [stats]], arrow_schema(PACKED))], schema=arrow_schema(PACKED))
+        bucket, stats = key[0].as_py(), []
+        grams, counts = _unpack_grams(batches, order)
+        for n in range(order, 1, -1):
+            keys, at, counts = _add_up(gram_keys(grams, bits), counts)
+            grams = grams[at]
+            _write(folder, f"grams-{n}-{bucket}", keys)
+            _write(folder, f"gram-counts-{n}-{bucket}", _narrow(counts))
+            stats.append([*_stats(counts), len(counts)])
+            if n == order:
+                words, _, occurrences = _add_up(grams[:, -1], counts)
+            first = context_keys(grams, bits)
+            contexts, _, totals = _add_up(first, counts)
+            place = np.searchsorted(contexts, first)
+            kinds = np.stack([np.bincount(place[np.minimum(counts, 3) == i], minlength=len(contexts)) for i in (1, 2, 3)], axis=1)
+            _write(folder, f"contexts-{n}-{bucket}", contexts)
+            _write(folder, f"context-counts-{n}-{bucket}", _narrow(np.c_[totals, kinds]))
+            # A shorter n-gram counts the different words before it; at the start of a text there is none, so it counts its occurrences.
+            grams = grams[:, 1:]
+            counts = np.where(grams[:, 0] == START, counts, 1)
+        # For every last word: how often it occurs, and how many different words it follows.
+        _, _, before = _add_up(grams[:, 0], counts)
+        yield _pack(words, bits, lambda part: (words[part], occurrences[part], before[part]))
+        row = [[-1], [b""], [b""], [np.array(stats, np.int64).tobytes()]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(row, arrow_schema(PACKED))], schema=arrow_schema(PACKED))
 
     def merge_words(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, occurrences, before = _unpack(batches)
-        known, _, occurrences = _add_up(words, occurrences.view(np.int64))
+        words, occurrences, before = _unpack_words(batches)
+        known, _, occurrences = _add_up(words, occurrences)
         _, _, before = _add_up(words, before)
         _write(folder, f"words-{key[0].as_py()}", known)
         _write(folder, f"word-counts-{key[0].as_py()}", _narrow(np.c_[before, occurrences]))
         stats = np.array([*_stats(before), len(known), occurrences.sum(), (before >= 3).sum()], np.int64).tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([stats], pa.binary())], names=["stats"])
 
-    pairs = tables.save(texts.mapInArrow(count, PACKED).groupBy("bucket").applyInArrow(merge_pairs, PACKED), "words")
-    words = tables.save(pairs.filter("bucket >= 0").groupBy("bucket").applyInArrow(merge_words, "stats binary"), "totals")
-    pair_stats, word_stats = np.zeros(5, np.int64), np.zeros(7, np.int64)
+    grams = tables.save(texts.mapInArrow(count, PACKED).groupBy("bucket").applyInArrow(merge_grams, PACKED), "words")
+    words = tables.save(grams.filter("bucket >= 0").groupBy("bucket").applyInArrow(merge_words, "stats binary"), "totals")
+    gram_stats, word_stats = np.zeros((order - 1, 5), np.int64), np.zeros(7, np.int64)
     # A few numbers per range of words.
-    for row in pairs.filter("bucket < 0").select("counts").collect():
-        pair_stats += np.frombuffer(bytes(row.counts), np.int64)
+    for row in grams.filter("bucket < 0").select("counts").collect():
+        gram_stats += np.frombuffer(bytes(row.counts), np.int64).reshape(-1, 5)[::-1]
     for row in words.collect():
         word_stats += np.frombuffer(bytes(row.stats), np.int64)
-    discounts = _discounts(word_stats[:4])
-    rest = float(discounts[1:] @ word_stats[[0, 1, 6]] / max(1, pair_stats[4]))
-    return BigramModel(
-        folder, bits, int(word_stats[5]), int(word_stats[4]), int(pair_stats[4]), _discounts(pair_stats[:4]), discounts, rest if pair_stats[4] else 1.0
-    )
+    pairs, word_discounts = int(gram_stats[0, 4]), _discounts(word_stats[:4])
+    rest = float(word_discounts[1:] @ word_stats[[0, 1, 6]] / pairs) if pairs else 1.0
+    discounts = np.stack([_discounts(row[:4]) for row in gram_stats])
+    return NgramModel(folder, order, bits, int(word_stats[5]), int(word_stats[4]), pairs, discounts, word_discounts, rest)
 
 
 class Scorer:
     """Looks up counts in the mapped arrays; all methods take and return whole arrays."""
 
-    def __init__(self, model: BigramModel):
+    def __init__(self, model: NgramModel):
         self.model, self.files = model, {}
 
     def _load(self, name: str) -> np.ndarray | None:
@@ -221,19 +261,22 @@ class Scorer:
                 found[a + hit] = self._load(f"{values}-{buckets[a]}")[at[hit]].reshape(-1, width)
         return found[back]
 
-    def log_probabilities(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each second word's probability after the first, and how often it occurs in training."""
+    def log_probabilities(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of the probability of each row's last word after the others, and how often it occurs in training."""
         m = self.model
-        before, occurrences = self._look_up(second, "words", "word-counts", 2).T
-        alone = (before - m.word_discounts[np.minimum(before, 3)]) / max(1, m.pairs) + m.word_rest / (m.words + 1)
-        count = self._look_up(pair_keys(first, second, m.bits), "pairs", "pair-counts", 1)[:, 0]
-        context = self._look_up(first, "contexts", "context-counts", 4)
-        total = np.maximum(context[:, 0], 1)
-        rest = np.where(context[:, 0] > 0, context[:, 1:] @ m.pair_discounts[1:] / total, 1.0)
-        return np.log10((count - m.pair_discounts[np.minimum(count, 3)]) / total + rest * alone), occurrences
-
-
-def score(texts: DataFrame, model: BigramModel) -> DataFrame:
+        before, occurrences = self._look_up(grams[:, -1], "words", "word-counts", 2).T
+        found = (before - m.word_discounts[np.minimum(before, 3)]) / max(1, m.pairs) + m.word_rest / (m.words + 1)
+        for n, discounts in enumerate(m.discounts, 2):
+            part = grams[:, -n:]
+            count = self._look_up(gram_keys(part, m.bits), f"grams-{n}", f"gram-counts-{n}", 1)[:, 0]
+            context = self._look_up(context_keys(part, m.bits), f"contexts-{n}", f"context-counts-{n}", 4)
+            total = np.maximum(context[:, 0], 1)
+            rest = np.where(context[:, 0] > 0, context[:, 1:] @ discounts[1:] / total, 1.0)
+            found = (count - discounts[np.minimum(count, 3)]) / total + rest * found
+        return np.log10(found), occurrences
+
+
+def score(texts: DataFrame, model: NgramModel) -> DataFrame:
     """The columns of ``texts`` but the last, which is the text, with its token counts and log10 probabilities."""
     kept = texts.dtypes[:-1]
     kind = ", ".join([*(f"{n} {t}" for n, t in kept), "n_tokens bigint, n_known bigint, base_score double, score double"])
@@ -243,8 +286,8 @@ def score(texts: DataFrame, model: BigramModel) -> DataFrame:
         scorer = Scorer(model)
         for batch in batches:
             at = 0
-            for first, second, sizes in _texts_to_pairs(texts_of(batch.column(len(kept)))):
-                logs, counts = scorer.log_probabilities(first, second)
+            for grams, sizes in _texts_to_grams(texts_of(batch.column(len(kept))), model.order):
+                logs, counts = scorer.log_probabilities(grams)
                 base = np.log10((counts + SMOOTHING) / (model.tokens + SMOOTHING * (model.words + 1)))
                 begins = np.cumsum(sizes) - sizes
                 sums = [np.add.reduceat(x, begins) for x in ((counts > 0).astype(np.int64), base, logs)]
@@ -255,15 +298,15 @@ def score(texts: DataFrame, model: BigramModel) -> DataFrame:
     return texts.mapInArrow(work, kind)
 
 
-def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score all documents by a model of those where ``held_out`` is false.
+def language_model_scores(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
+    """Score all documents by a model of those where ``held_out`` is false, with n-grams of up to ``order`` words.
 
     Null and empty texts are their end alone.  ``train_tokens`` is the number of
     tokens learned from, ends included; ``base_score`` is the smoothed model without context.
     """
     tables = RunTables(docs.sparkSession, "language-model")
     texts = docs.select(F.col(id_col).alias("doc_id"), held_out.alias("held_out"), whole_text(text_col).alias("text"))
-    model = train(tables, texts.filter(~F.col("held_out")).select("text"))
+    model = train(tables, texts.filter(~F.col("held_out")).select("text"), order)
     return tables.finish(
         score(texts, model).select(
             "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchline.llm.common import RunTables
-from matchline.llm.ngram_lm import END, START, Scorer, language_model_report, language_model_scores, train, word_hashes
+from matchline.llm.ngram_lm import END, START, Scorer, _discounts, language_model_report, language_model_scores, train, word_hashes
 
 
 def tokens(text):
@@ -22,15 +22,58 @@ def test_probabilities_add_up_to_one(spark, make_docs):
     scorer = Scorer(model)
     words = np.append(np.unique(np.concatenate([word_hashes(t.encode()) for t in texts])), np.uint64(999))
     assert model.words == len(words) - 1 and model.tokens == sum(len(tokens(t)) for t in texts)
-    for first in (START, *word_hashes(b"the cat unheard")[:-1]):
-        logs, _ = scorer.log_probabilities(np.full(len(words), first), words)
+    known = (START, *word_hashes(b"the cat unheard")[:-1])
+    for context in [(a, b) for a in known for b in known]:
+        logs, _ = scorer.log_probabilities(np.array([(*context, w) for w in words]))
         assert math.isclose((10**logs).sum(), 1, rel_tol=1e-9)
-    likely, unlikely = scorer.log_probabilities(word_hashes(b"the the")[:-1], word_hashes(b"cat two")[:-1])[0]
+    likely, unlikely = scorer.log_probabilities(np.stack([word_hashes(b"on the cat")[:-1], word_hashes(b"on the two")[:-1]]))[0]
     assert likely > unlikely
-    assert scorer.log_probabilities(np.array([START]), np.array([END]))[1][0] == len(texts)
+    assert scorer.log_probabilities(np.array([[START, START, END]]))[1][0] == len(texts)
     tables.remove()
 
 
+def plain_score(texts, text, order):
+    """The log10 probability of ``text`` from dictionaries of all n-grams."""
+
+    def grams(t):
+        padded = ["<s>"] * (order - 1) + tokens(t)
+        return [tuple(padded[i : i + order]) for i in range(len(padded) - order + 1)]
+
+    levels = {order: Counter(g for t in texts for g in grams(t))}
+    for n in range(order - 1, 0, -1):
+        levels[n] = Counter()
+        for gram, count in levels[n + 1].items():
+            levels[n][gram[1:]] += count if gram[1] == "<s>" else 1
+    discounts = {n: _discounts(np.array([sum(c == i for c in found.values()) for i in (1, 2, 3, 4)])) for n, found in levels.items()}
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        n = len(gram)
+        after = [c for g, c in levels[n].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return probability(gram[1:])
+        count, rest = levels[n][gram], sum(discounts[n][min(c, 3)] for c in after)
+        return (count - discounts[n][min(count, 3)] + rest * probability(gram[1:])) / sum(after)
+
+    return sum(math.log10(probability(g)) for g in grams(text))
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_plain_counts(make_docs, order):
+    texts = ["red cars stop here", "blue cars go on", "red cars stop", "blue cars go", "cars", "", "red red red red cars go", "go on go on go"] * 2
+    texts += ["blue cars stop", "red cars go on", "unheard cars go"]
+    rows = language_model_scores(make_docs(list(enumerate(texts))), F.col("doc_id") >= 16, order=order).collect()
+    for row in rows:
+        assert math.isclose(row.score, plain_score(texts[:16], texts[row.doc_id], order), rel_tol=1e-9)
+
+
+def test_the_word_before_the_last_one_counts(make_docs):
+    texts = ["red cars stop", "blue cars go"] * 10 + ["red cars stop", "red cars go"]
+    scores = {r.doc_id: r.score for r in language_model_scores(make_docs(list(enumerate(texts))), F.col("doc_id") >= 20).collect()}
+    assert scores[20] > scores[21] + 0.5
+
+
 def test_counts_and_base_score(make_docs, odd_pairs):
     pairs = odd_pairs + [(20 + i, f"Some words {i % 3} and the End") for i in range(30)]
     held_out = F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))

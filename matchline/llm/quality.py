@@ -1,6 +1,6 @@
 """Quality rules: countable faults, and a classifier learned from labelled documents.
 
-The classifier is a logistic regression over hashed word and byte n-grams.  Its
+The classifier is a logistic regression over hashed word and character n-grams.  Its
 margins are calibrated on labelled rows that it was not fitted on, so a fixed
 threshold on its probability means the same from one training to the next.
 
@@ -23,12 +23,12 @@ from matchline.llm.common import arrow_schema, documents, map_batches, whole_tex
 from matchline.sources.tables import read_table
 
 SAMPLE, CALIBRATION_SHARE = 8000, 5
-WORD_BINS, BYTE_BINS = 1 << 15, 1 << 15
+WORD_BINS, CHAR_BINS = 1 << 15, 1 << 15
 ROUNDS, PENALTY = 300, 1e-5
 MIN_WORDS, MAX_REPEATED_PERCENT, MIN_PROBABILITY = 50, 50, 0.5
 SYMBOLS = b"#*$%&|<>"
-HASH = np.uint32(2654435761)
-BYTES_AT_ONCE = 1 << 22
+HASH, CHAR_MIX = np.uint32(2654435761), np.uint32(0x85EBCA6B)
+CHARS_AT_ONCE = 1 << 22
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -63,19 +63,19 @@ def rule_counts(text: bytes, words: list[bytes]) -> tuple[int, ...]:
 
 
 def features(text: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers and values: square roots of the shares of hashed words, word pairs and one to three bytes."""
+    """Feature numbers and values: square roots of the shares of hashed words, word pairs and one to three characters."""
     h = np.fromiter(map(crc32, words), np.uint32, len(words))
     counts = np.bincount(h * HASH >> np.uint32(17), minlength=WORD_BINS)
     counts += np.bincount((h[:-1] * np.uint32(31) + h[1:]) * HASH >> np.uint32(17), minlength=WORD_BINS)
-    byte_counts = np.zeros(BYTE_BINS, np.int64)
-    data = np.frombuffer(text, np.uint8)
-    for start in range(0, len(data) - 2, BYTES_AT_ONCE):
-        part = data[start : start + BYTES_AT_ONCE + 2].astype(np.uint32)
-        pair = part[:-2] << 8 | part[1:-1]
-        for code in (part[:-2], pair | 1 << 16, (pair << 8 | part[2:]) + (1 << 24)):
-            byte_counts += np.bincount(code * HASH >> np.uint32(17), minlength=BYTE_BINS)
+    char_counts = np.zeros(CHAR_BINS, np.int64)
+    data = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    for start in range(0, len(data) - 2, CHARS_AT_ONCE):
+        part = data[start : start + CHARS_AT_ONCE + 2]
+        pair = part[:-2] * CHAR_MIX + part[1:-1]
+        for code in (part[:-2], pair, (pair ^ pair >> np.uint32(15)) * CHAR_MIX + part[2:]):
+            char_counts += np.bincount(code * HASH >> np.uint32(17), minlength=CHAR_BINS)
     numbers, values = [np.array([0])], [np.ones(1)]  # the first feature is the intercept
-    for base, group in ((1, counts), (1 + WORD_BINS, byte_counts)):
+    for base, group in ((1, counts), (1 + WORD_BINS, char_counts)):
         found = np.flatnonzero(group)
         numbers.append(found + base)
         values.append(np.sqrt(group[found] / max(1, group.sum())))
@@ -99,7 +99,7 @@ def _sigmoid(x):
 def fit_weights(numbers: np.ndarray, values: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Penalised logistic regression by accelerated gradient steps over sparse rows."""
     begins, rows = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-    weights = ahead = np.zeros(1 + WORD_BINS + BYTE_BINS)
+    weights = ahead = np.zeros(1 + WORD_BINS + CHAR_BINS)
     for step in range(ROUNDS):
         error = _sigmoid(np.add.reduceat(values * ahead[numbers], begins)) - labels
         slope = np.bincount(numbers, values * error[rows], len(weights)) / len(labels) + PENALTY * ahead

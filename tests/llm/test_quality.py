@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matchline.llm.common import documents
-from matchline.llm.quality import fit_quality, judge, rule_counts
+from matchline.llm.quality import features, fit_quality, judge, rule_counts
 from matchline.sources.tables import read_table
 
 
@@ -26,6 +26,12 @@ def test_counts_match_plain_definitions(text):
     assert rule_counts(text.encode(), text.encode().split()) == plain_counts(text)
 
 
+def test_characters_of_any_length_count_alike():
+    """The same pattern gives as many features in letters of one byte and of three."""
+    found = [features(text.encode(), []) for text in ("abcabdacb", "日本語日本文日語本")]
+    assert len(found[0][0]) == len(found[1][0]) and sorted(found[0][1]) == sorted(found[1][1])
+
+
 def test_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs, labels = documents(spark, folder), read_table(spark, folder, "labels")

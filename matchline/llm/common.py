@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchline.session import ensure_checkpoint_dir
@@ -95,6 +95,27 @@ class RunTables:
         self.made = []
 
 
+def ranked(tables: RunTables, rows: DataFrame, order: list[str], group: tuple[str, ...] = ()) -> DataFrame:
+    """The rows with ``rank``, their place by ``order`` from 0 within ``group``, and ``size``, the group's rows.
+
+    The rows are dealt out by ranges of their order, so a group of any size is spread over many
+    tasks; only the counts per range are added up in one place.  ``group`` must have no nulls.
+    """
+    ranges = tables.save(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    counts = ranges.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("_count"))
+    whole = Window.partitionBy(*(group or (F.lit(0),)))
+    places = counts.select(
+        "_range", *group,
+        (F.sum("_count").over(whole.orderBy("_range")) - F.col("_count")).alias("_before"),
+        F.sum("_count").over(whole).alias("size"),
+    )
+    inside = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order)) - 1
+    return (
+        ranges.withColumn("_inside", inside).join(places, ["_range", *group])
+        .withColumn("rank", F.col("_before") + F.col("_inside")).drop("_range", "_inside", "_before")
+    )
+
+
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
     "boolean": pa.bool_(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchline.operators import features, history
+from matchline.operators import features, history, venues
 from matchline.plans.context import DEFAULT_END, DEFAULT_START, Tables
 from matchline.sources import canonical
 
@@ -261,3 +261,10 @@ def inference_frame(
     """The sixteen features of one week, history from that season only."""
     t = Tables(spark, data_dir)
     return features.inference_frame(t.schedules, t.betting_lines, t.teams, season, week)
+
+
+def venue_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where both sides of every regular-season game were at home in its season, and the distance."""
+    t = Tables(spark, data_dir)
+    games = canonical.regular_season(canonical.schedule(t.schedules)).select("game_id", "season", "home_team", "away_team")
+    return venues.venue_in_force(games, t.read("teams"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchline.operators import quotes
+from matchline.operators import line_latency, quotes
 from matchline.operators.topk import top_k
 from matchline.plans.context import Tables
 from matchline.sources import canonical
@@ -68,3 +68,9 @@ def quote_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed.groupBy("failed_check").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("quote_id").alias("n_quotes")
     )
+
+
+def book_line_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each book's line takes to follow the market's moves."""
+    t = Tables(spark, data_dir)
+    return line_latency.book_line_latency(t.line_quotes, t.sportsbooks)

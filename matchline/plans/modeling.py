@@ -85,14 +85,14 @@ def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.evaluate(scored)
 
 
-def weekly_picks(spark: SparkSession, data_dir: str, season: int = 2024, week: int = 5) -> DataFrame:
+def weekly_picks(spark: SparkSession, data_dir: str, season: int = 2025, week: int = 10) -> DataFrame:
     """Picks of one week from the fixed-coefficient scorer."""
     t = Tables(spark, data_dir)
     frame = feat.inference_frame(t.schedules, t.betting_lines, t.teams, season, week)
     return picks(frame.withColumn("p_home", linear_probability(FIXED_INTERCEPT, FIXED_WEIGHTS)))
 
 
-def pick_summary_lines(spark: SparkSession, data_dir: str, season: int = 2024, week: int = 5) -> DataFrame:
+def pick_summary_lines(spark: SparkSession, data_dir: str, season: int = 2025, week: int = 10) -> DataFrame:
     """One printable line per pick."""
     p = weekly_picks(spark, data_dir, season, week)
     return p.select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchline.operators import features as feat
-from matchline.operators import reports
+from matchline.operators import ratings, reports
 from matchline.plans.context import Tables
 from matchline.sources import canonical
 from matchline.sources.tables import run_dir
@@ -114,3 +114,9 @@ def schedule_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (game, problem) pair found by the schedule checks; clean and failing rows are stored apart."""
     folder = run_dir(spark, "schedule-quality")
     return quarantine_schedule(spark, data_dir, os.path.join(folder, "clean"), os.path.join(folder, "quarantine"))
+
+
+def team_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's rating per season: its scoring margin, adjusted for the strength of its opponents."""
+    games = canonical.regular_season(canonical.schedule(Tables(spark, data_dir).schedules))
+    return ratings.team_power_ratings(canonical.played(games))

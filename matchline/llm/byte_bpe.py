@@ -44,9 +44,12 @@ def _encoding(path: str, pattern: str):
 
 
 def boundaries(chunk: str, pattern: str, last: bool) -> list[int]:
-    """Where pre-tokens start in a chunk, as far as later text cannot change it."""
+    """Where pre-tokens start in a chunk and a text can be cut, as far as later text cannot change it.
+
+    White space at the end of a text is split in another way than before a word, so no text is cut right after it.
+    """
     sure = len(chunk) - (0 if last else UNSURE)
-    return [m.start() for m in regex.finditer(pattern, chunk) if m.start() <= sure]
+    return [b for b in (m.start() for m in regex.finditer(pattern, chunk)) if b <= sure and not (b and chunk[b - 1].isspace())]
 
 
 def _cut_long(long: DataFrame, chunk: int, overlap: int) -> DataFrame:

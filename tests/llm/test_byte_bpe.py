@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +23,13 @@ def test_odd_rows_in_one_piece_and_in_chunks(make_docs, odd_pairs):
         assert sorted(((r.doc_id, list(r.tokens), bytes(r.decoded)) for r in rows), key=str) == want
 
 
+def test_blank_lines_at_the_edges_of_chunks(make_docs):
+    rng = random.Random(2)
+    texts = ["".join(rng.choice(["\n\n", "\n", " ", "  ", "\t", "word", "x", "1.", "\r\n", "\xa0", "\x1c"]) for _ in range(400)) for _ in range(60)]
+    rows = encode(make_docs(enumerate(texts)), RANKS, chunk=50, overlap=30).collect()
+    assert {r.doc_id: list(r.tokens) for r in rows} == {i: expected(t) for i, t in enumerate(texts)}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="ab1 '\n\trevlst.é\xa0", min_size=30, max_size=80), st.integers(5, 25))
 def test_boundaries_away_from_the_end_are_final(text, cut):

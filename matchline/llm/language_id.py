@@ -6,9 +6,9 @@ distance sums, over the document's n-grams, how far each is out of place, and
 n-grams that the language profile lacks cost the profile's full length.
 
 Language profiles are counted over all labelled documents.  An n-gram is one of
-``BINS`` hashed codes of one to three UTF-8 bytes, so counts are arrays of fixed
-size: every task adds up its own documents, and one array per language and task
-is shuffled, however often a language occurs.
+``BINS`` hashed codes of one to three UTF-8 bytes.  Every task adds up its own
+documents, and the counts are then summed by language and code, so no task holds
+more than its share of even the most common language.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchline.llm.common import arrow_schema, column_values, documents, fold, map_batches, small
@@ -60,9 +60,9 @@ def ranked(counts: np.ndarray) -> np.ndarray:
 def language_profiles(docs: DataFrame, labelled: Column, lang_col: str = "lang", text_col: str = "text") -> dict[str, np.ndarray]:
     """A profile per language, from the rows where ``labelled`` holds and the language is set.
 
-    What reaches the driver is one array of ``BINS`` counts per language.
+    Only the ``PROFILE`` codes of each language reach the driver.
     """
-    schema = arrow_schema("lang string, counts binary")
+    schema = arrow_schema("lang string, code int, count bigint")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -71,19 +71,19 @@ def language_profiles(docs: DataFrame, labelled: Column, lang_col: str = "lang",
                 counts = ngram_counts(text)
                 if counts is not None:
                     sums[lang] = sums[lang] + counts if lang in sums else counts
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], schema=schema)
-
-    def add(key: tuple, table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BINS, np.int64)
-        for batch in table:
-            for counts in batch.column("counts").to_pylist():
-                total += np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.string()), pa.array([total.tobytes()], pa.binary())], schema=schema)
+        for lang, counts in sums.items():
+            codes = np.flatnonzero(counts)
+            columns = [[lang] * len(codes), codes, counts[codes]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     known = docs.filter(labelled & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    per_task = known.select(F.col(lang_col).cast("string"), F.col(text_col)).mapInArrow(count, "lang string, counts binary")
-    sums = per_task.groupBy("lang").applyInArrow(add, "lang string, counts binary")
-    return {r.lang: ranked(np.frombuffer(bytes(r.counts), np.int64)) for r in sums.orderBy("lang").collect()}
+    per_task = known.select(F.col(lang_col).cast("string"), F.col(text_col)).mapInArrow(count, "lang string, code int, count bigint")
+    totals = per_task.groupBy("lang", "code").agg(F.sum("count").alias("count"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "code"))
+    profiles: dict[str, list[int]] = {}
+    for row in totals.withColumn("place", place).filter(F.col("place") <= PROFILE).orderBy("lang", "place").collect():
+        profiles.setdefault(row.lang, []).append(row.code)
+    return {lang: np.array(codes) for lang, codes in profiles.items()}
 
 
 def classifier(profiles: dict[str, np.ndarray]) -> Callable[[bytes | None], tuple[str, float]]:
@@ -135,7 +135,12 @@ def identify(
 def drop_unidentified(
     docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
-    """The documents whose language is recognised with at least ``min_score``; all columns stay as they are."""
+    """The documents whose language is recognised with at least ``min_score``; all columns stay as they are.
+
+    Without any profile, as when no document has a label, nothing speaks against a document, and all stay.
+    """
+    if not profiles:
+        return docs
     at, classify = docs.columns.index(text_col), None
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,11 @@ Where the same text surrounds every occurrence of an anchor, nothing needs sorti
 Anchors with more than ``CROWDED`` occurrences in different surroundings, as at the
 edges of a passage that a third of all documents quote, are not gathered in one
 task: their windows are counted by a 128-bit hash instead.
+
+One occurrence of each window can be kept.  It is the first in the order of the row
+keys and offsets.  All windows of a passage have the same order of occurrences, so a
+passage stays whole in one document and goes from the others.  Of a text that repeats
+itself, such as a row of dashes, one period stays.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,8 +127,13 @@ def find_runs(keyed: DataFrame, length: int) -> DataFrame:
     return keyed.select(*KEYS, "text").mapInArrow(work, RUNS)
 
 
-def repeated_windows(chunks: list[bytes], lead: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
-    """For texts lined up on their anchors: which windows (columns) of each text (rows) another text has too."""
+def repeated_windows(
+    chunks: list[bytes], lead: np.ndarray, windows: np.ndarray, length: int, place: np.ndarray | None = None
+) -> np.ndarray:
+    """For texts lined up on their anchors: which windows (columns) of each text (rows) another text has too.
+
+    With ``place``, the order of the texts, only where that other text comes first.
+    """
     anchor = length - PIECE
     width, count = anchor + length, len(chunks)
     table = np.full((count, width), ABSENT, np.uint16)
@@ -153,18 +163,28 @@ def repeated_windows(chunks: list[bytes], lead: np.ndarray, windows: np.ndarray,
         differs[0, 0] = column
         if column <= anchor:
             alike = np.flatnonzero(differs[0, 1:] >= column + length)
-            found[column, order[alike]] = True
-            found[column, order[alike + 1]] = True
-    place = np.arange(anchor + 1)[:, None]
-    return (found & (place >= anchor - lead) & (place < anchor - lead + windows)).T
-
-
-def _compare(length: int):
+            if place is None:
+                found[column, order[alike]] = True
+                found[column, order[alike + 1]] = True
+            elif len(alike):
+                new = np.ones(count, bool)
+                new[alike + 1] = False
+                first = np.minimum.reduceat(place[order], np.flatnonzero(new))
+                found[column, order] = place[order] > first[np.cumsum(new) - 1]
+    at = np.arange(anchor + 1)[:, None]
+    return (found & (at >= anchor - lead) & (at < anchor - lead + windows)).T
+
+
+def _compare(length: int, keep_first: bool):
     schema = arrow_schema(SPANS)
 
     def spans(part: pa.Table) -> pa.RecordBatch:
         lead, windows, start = (part.column(c).to_numpy() for c in ("lead", "windows", "start"))
-        found = repeated_windows(part.column("bytes").to_pylist(), lead, windows, length)
+        place = None
+        if keep_first:
+            place = np.empty(part.num_rows, np.int64)
+            place[np.lexsort((start + lead, *(part.column(k).to_numpy() for k in reversed(KEYS))))] = np.arange(part.num_rows)
+        found = repeated_windows(part.column("bytes").to_pylist(), lead, windows, length, place)
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, first), (_, stop) = np.nonzero(edges == 1), np.nonzero(edges == -1)
         shift = (start + lead - (length - PIECE))[row]
@@ -210,7 +230,18 @@ def _cut_chunks(texts_and_runs: DataFrame, length: int) -> DataFrame:
     return texts_and_runs.select(*KEYS, "text", "runs").mapInArrow(work, CHUNKS)
 
 
-def _count_windows(tables: RunTables, chunks: DataFrame, length: int) -> DataFrame:
+def _first(keep_first: bool) -> list[Column]:
+    """Of equal windows, or runs of them, the one that is kept: an aggregate named ``first``, if any is."""
+    return [F.min(F.struct(*KEYS, "start")).alias("first")] if keep_first else []
+
+
+def _without_first(occurrences: DataFrame) -> DataFrame:
+    if "first" not in occurrences.columns:
+        return occurrences
+    return occurrences.filter(F.struct(*KEYS, "start") != F.col("first")).drop("first")
+
+
+def _count_windows(tables: RunTables, chunks: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Spans of neighbouring windows that occur more than once, counted by hash."""
     kind = f"{KEYS[0]} bigint, {KEYS[1]} bigint, start int, high bigint, low bigint"
     schema = arrow_schema(kind)
@@ -224,23 +255,28 @@ def _count_windows(tables: RunTables, chunks: DataFrame, length: int) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     windows = tables.save(chunks.mapInArrow(work, kind), "crowded-windows")
-    repeated = windows.groupBy("high", "low").count().filter("count > 1").select("high", "low")
+    repeated = windows.groupBy("high", "low").agg(F.count(F.lit(1)).alias("count"), *_first(keep_first))
+    repeated = repeated.filter("count > 1").drop("count")
     repeated = tables.save(repeated, "repeated-windows")  # one row per window, so the join can split a hot one
     # Neighbouring windows become one span before a document's spans are collected.
     place = F.dense_rank().over(Window.partitionBy(*KEYS).orderBy("start"))
-    found = windows.join(repeated, ["high", "low"]).select(*KEYS, "start", (F.col("start") - place).alias("shift"))
+    found = _without_first(windows.join(repeated, ["high", "low"])).select(*KEYS, "start", (F.col("start") - place).alias("shift"))
     spans = found.groupBy(*KEYS, "shift").agg(F.min("start").alias("start"), (F.max("start") + 1).alias("stop"))
     return tables.save(spans.drop("shift"), "crowded-spans")
 
 
-def repeated_spans(tables: RunTables, keyed: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(row keys, starts, stops): per document the ranges of offsets at which repeated windows start."""
+def repeated_spans(tables: RunTables, keyed: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
+    """(row keys, starts, stops): per document the ranges of offsets at which repeated windows start.
+
+    With ``keep_first``, the first occurrence of each window is not in them.
+    """
     runs = tables.save(find_runs(keyed, length), "runs")
     shared = (
         runs.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("count"), F.min("content").alias("least"), F.max("content").alias("most"))
+        .agg(F.count(F.lit(1)).alias("count"), F.min("content").alias("least"), F.max("content").alias("most"), *_first(keep_first))
         .filter("count > 1")
-        .select("anchor", F.expr("least = most").alias("alike"), (F.col("count") > CROWDED).alias("crowded"))
+        .withColumns({"alike": F.expr("least = most"), "crowded": F.col("count") > CROWDED})
+        .drop("count", "least", "most")
     )
     shared = tables.save(shared, "shared-anchors")  # one row per anchor, so the join can split a hot one
     runs = tables.save(runs.drop("content").join(shared, "anchor"), "shared-runs")
@@ -248,11 +284,11 @@ def repeated_spans(tables: RunTables, keyed: DataFrame, length: int = LENGTH) ->
         F.collect_list(F.struct("start", "windows", "lead", "anchor", "crowded")).alias("runs")
     )
     chunks = tables.save(_cut_chunks(keyed.join(wanted, KEYS), length), "chunks")
-    compared = chunks.filter("NOT crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), SPANS)
-    spans = runs.filter("alike").select(*KEYS, "start", (F.col("start") + F.col("windows")).alias("stop")).unionByName(compared)
+    compared = chunks.filter("NOT crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length, keep_first), SPANS)
+    spans = _without_first(runs.filter("alike")).select(*KEYS, "start", (F.col("start") + F.col("windows")).alias("stop")).unionByName(compared)
     crowded = chunks.filter("crowded")
     if not crowded.isEmpty():
-        spans = spans.unionByName(_count_windows(tables, crowded, length))
+        spans = spans.unionByName(_count_windows(tables, crowded, length, keep_first))
     return spans.groupBy(*KEYS).agg(F.collect_set(F.struct("start", "stop")).alias("spans")).select(
         *KEYS, F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops")
     )
@@ -270,15 +306,18 @@ def cut(text: bytes, starts: list[int], stops: list[int], length: int) -> tuple[
     return kept, len(text) - len(kept), gaps
 
 
-def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_repeated_passages(
+    docs: DataFrame, length: int = LENGTH, keep_first: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """(row, cut): each document as a struct, and what is left of its text.
 
     ``cut`` has ``kept`` (bytes), ``n_removed`` and ``n_spans``.  Null text counts
     as empty.  Texts shorter than ``length`` bytes stay whole.  Rows that repeat an
-    id and a text repeat all of its windows, so both lose them.
+    id and a text repeat all of its windows, so both lose them; with ``keep_first``
+    they count as one, and both keep what is first there.
     """
     tables = RunTables(docs.sparkSession, "repeated-passages")
-    spans = tables.finish(repeated_spans(tables, with_keys(docs, id_col, text_col), length))
+    spans = tables.finish(repeated_spans(tables, with_keys(docs, id_col, text_col), length, keep_first))
 
     columns = [F.col(f"`{c}`") for c in docs.columns]
     whole = docs.select(F.struct(*columns).alias("row"), *row_keys(id_col, text_col)).join(spans, KEYS, "left")
@@ -298,12 +337,12 @@ def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with repeated passages cut out of their text.
+    """The documents with all but one occurrence of each repeated passage cut out of their text.
 
     Documents of which nothing is left go; empty ones stay as they are.  Bytes of
     a character that was cut in two are left out.
     """
-    left = cut_repeated_passages(docs, length, id_col, text_col).filter("cut.n_removed = 0 OR length(cut.kept) > 0")
+    left = cut_repeated_passages(docs, length, True, id_col, text_col).filter("cut.n_removed = 0 OR length(cut.kept) > 0")
     text = F.when(F.col("cut.n_removed") == 0, F.col("row")[text_col]).otherwise(_readable("cut.kept"))
     return left.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
 

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from matchline.llm import passage_dedup
+from matchline.llm.common import KEYS, with_keys
 from matchline.llm.passage_dedup import cut_repeated_passages, drop_repeated_passages, passage_report
 
 LENGTH = 100
@@ -51,12 +52,42 @@ def test_crowded_anchors(make_docs, passages, monkeypatch):
     check(make_docs(passages), passages)
 
 
-def test_whole_documents(make_docs, passages):
+def left_over(docs, pairs, length):
+    """What stays of each text when a byte goes that is in a window which occurs earlier in the order of the row keys."""
+    order = {r.doc_id: (r[KEYS[0]], r[KEYS[1]]) for r in with_keys(docs).collect()}
+    texts, seen, out = {i: (t or "").encode() for i, t in pairs}, set(), {}
+    for i in sorted(texts, key=order.get):
+        text, gone = texts[i], set()
+        for at in range(len(text) - length + 1):
+            window = text[at : at + length]
+            if window in seen:
+                gone.update(range(at, at + length))
+            seen.add(window)
+        kept = bytes(c for at, c in enumerate(text) if at not in gone)
+        if kept or not gone:
+            out[i] = kept.decode("utf-8", "ignore")
+    return out
+
+
+@pytest.mark.parametrize("crowded", [8192, 4])
+def test_one_occurrence_stays(make_docs, passages, monkeypatch, crowded):
+    monkeypatch.setattr(passage_dedup, "CROWDED", crowded)
     docs = make_docs(passages)
     left = drop_repeated_passages(docs, LENGTH)
     assert left.columns == docs.columns
-    want = {i: k.decode("utf-8", "ignore") for (i, t), (k, n, _) in zip(passages, brute_force([t.encode() for _, t in passages], LENGTH)) if k or not n}
-    assert {r.doc_id: r.text for r in left.collect()} == want
+    assert {r.doc_id: r.text for r in left.collect()} == left_over(docs, passages, LENGTH)
+
+
+def test_shared_passages_are_left_once(make_docs):
+    """Made-up documents that quote passages of many sizes; those without a quote stay as they are."""
+    rng = random.Random(1)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(n))
+    quoted = [words(n) for n in (51, 60, 90, 300)]
+    pairs = [(i, words(40) + "\n" + (quoted[i % 7] if i % 7 < 4 else words(20)) + "\n" + words(40)) for i in range(140)]
+    left = {r.doc_id: r.text for r in drop_repeated_passages(make_docs(pairs), 200).collect()}
+    assert all(sum(q in t for t in left.values()) == 1 for q in quoted)
+    assert all(left[i] == t for i, t in pairs if i % 7 >= 4)
+    assert len(left) == len(pairs)
 
 
 def test_empty_table(make_docs):

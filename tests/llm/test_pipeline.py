@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from matchline.llm.common import documents
 
@@ -20,3 +22,8 @@ def test_odd_and_empty_tables(spark, make_docs, odd_pairs):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, "").persist()
         assert docs.count() >= bool(pairs)
+
+
+def test_documents_without_language_labels_stay(spark, make_docs):
+    docs = make_docs([(i, f"text number {i}") for i in range(20)]).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identified(spark, docs, "").count() == 20

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from matchline.llm import exact_dedup, language_id, packing, passage_dedup, simhash_dedup
 from matchline.llm.common import RunTables, documents
 
+#: Less than fifty words take, so that passages of that length are found.
+PASSAGE_BYTES = 200
+
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a recognised language; the profiles come from the documents' own labels."""
+    """Documents in a recognised language; the profiles come from the documents' own labels.
+
+    Documents of which none has a label all stay.
+    """
     return language_id.drop_unidentified(docs, language_id.language_profiles(docs, F.lit(True)))
 
 
@@ -33,8 +39,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with every string of 400 bytes that occurs twice cut out."""
-    return passage_dedup.drop_repeated_passages(docs)
+    """The documents with one occurrence left of each passage of ``PASSAGE_BYTES`` or more."""
+    return passage_dedup.drop_repeated_passages(docs, PASSAGE_BYTES)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

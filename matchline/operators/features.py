@@ -80,13 +80,18 @@ def side_features(
     teams: DataFrame,
     priors: DataFrame | None,
     by_season: bool,
+    form_of_played: bool = False,
 ) -> DataFrame:
     """Every per-side input of the model, folded to one row per game.
 
     ``games`` must already carry ``game_dt`` (see ``history.with_event_time``).
+    With ``form_of_played`` games without a result take no place in the form.
     """
     log = history.team_game_log(games, keep=("season", "game_dt"))
     sides = history.side_history(log, by_season=by_season)
+    if form_of_played:
+        form = history.form_of_played(log)
+        sides = sides.drop(*set(form.columns) - {"game_id", "side"}).join(form, ["game_id", "side"])
     if priors is not None:
         sides = sides.join(priors, ["season", "team"], "left")
     else:
@@ -267,6 +272,24 @@ def training_frame(
     return _assemble(games, lines_one, canonical.has_favorite_column(raw_lines), folded, True)
 
 
+def shared_history_frame(
+    raw_schedules: DataFrame, raw_lines: DataFrame, raw_teams: DataFrame, start: int, end: int
+) -> DataFrame:
+    """The training frame's columns for played and coming games alike, from one history of results.
+
+    Form and previous-season strength know played games only; rest counts from the last game, played
+    or not.  A coming game thus has the features that it would have had as a training row.
+    """
+    years = list(range(int(start), int(end) + 1))
+    reg = canonical.regular_season(canonical.schedule(raw_schedules, history.lookback_seasons(years)))
+    games = reg.where(F.col("season").between(int(start), int(end)))
+    games = history.label(history.with_event_time(games, canonical.has_date_column(raw_schedules)))
+    priors = history.prior_season_strength(canonical.played(reg), years)
+    folded = side_features(games, canonical.team_dimension(raw_teams), priors, by_season=False, form_of_played=True)
+    lines_one = canonical.lines_one_per_game(canonical.betting_lines(raw_lines))
+    return _assemble(games, lines_one, canonical.has_favorite_column(raw_lines), folded, True)
+
+
 def inference_frame(
     raw_schedules: DataFrame,
     raw_lines: DataFrame,

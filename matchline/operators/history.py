@@ -231,3 +231,23 @@ def side_history(
         .alias(f"recent_pdpg_{window}"),
         _rest_from(prev, default),
     )
+
+
+def form_of_played(log: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+    """(game_id, side, form) where form covers the team's last ``window`` played games before each side.
+
+    Games without a result take no place in the window, but have a form themselves.  Each side gets
+    the number of played games before it, counted per calendar year and added up over the years.  A
+    played game then counts for the sides that have it among their last ``window``.
+    """
+    played = (F.col("points_for").isNotNull() & F.col("points_against").isNotNull()).cast("int")
+    x = log.select("game_id", "side", "team", "win", "margin", "game_dt", played.alias("_played"), F.coalesce(F.year("game_dt"), F.lit(_UNDATED_CHUNK)).alias("_chunk"))
+    years = x.groupBy("team", "_chunk").agg(F.sum("_played").alias("_n"))
+    years = years.select("team", "_chunk", (F.sum("_n").over(Window.partitionBy("team").orderBy("_chunk")) - F.col("_n")).alias("_earlier"))
+    inside = F.sum("_played").over(Window.partitionBy("team", "_chunk").orderBy(F.asc_nulls_last("game_dt"), F.asc("game_id"))) - F.col("_played")
+    x = x.withColumn("_inside", inside).join(years, ["team", "_chunk"]).withColumn("_before", F.col("_earlier") + F.col("_inside"))
+    counts_for = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + window))
+    form = x.where("_played = 1").select("team", "win", "margin", counts_for.alias("_before")).groupBy("team", "_before").agg(
+        F.avg("win").alias(f"recent_win_pct_{window}"), F.avg("margin").alias(f"recent_pdpg_{window}")
+    )
+    return x.select("game_id", "side", "team", "_before").join(form, ["team", "_before"], "left").drop("team", "_before").fillna(0.0)

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchline.functions.columns import hit, log_loss_term
+from matchline.functions.columns import hit, log_loss_term, pick_winner
 from matchline.operators import features as feat
 from matchline.operators import grouped_logit as glogit
 from matchline.operators import model as mdl
@@ -203,6 +203,22 @@ def score_upcoming_games(spark: SparkSession, data_dir: str, season: int = DEFAU
     return picks.join(unplayed, "game_id", "left_semi").orderBy("season", "week", "game_id")
 
 
+def upcoming_picks_shared_history(spark: SparkSession, data_dir: str, season: int = DEFAULT_PREDICT_SEASON) -> DataFrame:
+    """Train on played games and score the season's coming ones, with features from one shared history."""
+    t = Tables(spark, data_dir)
+    frame = feat.shared_history_frame(t.schedules, t.betting_lines, t.teams, DEFAULT_START, season).checkpoint()
+    played = canonical.played(canonical.schedule(t.schedules)).select("game_id")
+    known = frame.where(F.col("season").between(DEFAULT_START, DEFAULT_END)).join(played, "game_id", "left_semi")
+    split = mdl.with_split(known, DEFAULT_VAL_YEARS)
+    model = mdl.fit(split.where(F.col("split") == mdl.TRAIN))
+    scored = mdl.score(model, frame.where(F.col("season") == season).join(played, "game_id", "left_anti"))
+    sides = [f"{side}_{c}" for side in ("home", "away") for c in ("recent_win_pct_3", "recent_pdpg_3")]
+    winner = pick_winner(F.col("p_home"), F.col("home_team"), F.col("away_team"))
+    return scored.select(
+        "season", "week", "game_id", "away_team", "home_team", *sides, "home_days_rest", "away_days_rest", "p_home", winner.alias("pred_winner")
+    )
+
+
 def _fold_metrics(scored: DataFrame, group: str) -> DataFrame:
     y, p = F.col("home_win"), F.col("p_home")
     return scored.groupBy(group).agg(

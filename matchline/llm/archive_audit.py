@@ -11,6 +11,7 @@ neighbour of a damaged record nor one that merely moved counts as damaged.
 
 from __future__ import annotations
 
+import gzip
 import re
 import zlib
 from collections import Counter
@@ -21,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchline.llm.common import RunTables, arrow_schema
+from matchline.llm.common import RunTables, arrow_schema, column_values, small
 
 RANGE_BYTES, FAN_OUT = 4096, 64
 INFLATED_AT_ONCE = 1 << 12
 LINE_END = "\r\n"
 RECORD_START = re.compile(rb"WARC/\d+\.\d+\r\n")
 RECORD_END = b"\r\n\r\n"
+MEMBER_START = b"\x1f\x8b\x08"
 #: What Spark's writers add to the names of files, different for each run.
 RUN_ID = r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(-c\d+)?"
 
@@ -35,6 +37,7 @@ RUN_ID = r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(-c\d+)?"
 def write_archive(records: DataFrame, folder: str, compressed: bool = False) -> None:
     """Write (record_id, uri, content) rows as WARC files, one per partition, gzipped if asked for.
 
+    Each record is a gzip member of its own, so readers can go on after a damaged one.
     Null contents and addresses are written as empty.
     """
     content = F.coalesce(F.col("content"), F.lit(""))
@@ -46,26 +49,47 @@ def write_archive(records: DataFrame, folder: str, compressed: bool = False) ->
         "",
     ]
     lines = [F.lit(x) if isinstance(x, str) else x for x in head]
-    records.select(F.concat_ws(LINE_END, *lines, content, F.lit("")).alias("value")).write.option("lineSep", LINE_END).option(
-        "compression", "gzip" if compressed else "none"
-    ).option("zlib.compress.level", "BEST_SPEED").text(folder)
+    whole = records.select(F.concat_ws(LINE_END, *lines, content, F.lit("")).alias("value"))
+    if compressed:
+        packed = whole.select(F.concat("value", F.lit(LINE_END)).alias("value")).mapInArrow(_members, "value binary")
+        # The text writer puts a separator after each row: here the zero byte with which every member ends.
+        packed.select(F.col("value").cast("string")).write.option("lineSep", "\0").text(folder)
+    else:
+        whole.write.option("lineSep", LINE_END).text(folder)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a gzip member without its last byte, which is always zero."""
+    for batch in small(batches):
+        packed = []
+        for data in column_values(batch.column(0)):
+            member = gzip.compress(data, compresslevel=1, mtime=0)
+            # The last byte belongs to the size; where it is not zero, an empty member follows.
+            packed.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["value"])
+
+
+def _inflate_member(data: memoryview) -> tuple[bytes, int]:
+    """What a member holds, as far as it is whole, and where the next one starts; 0 if it is damaged."""
+    out, member = [], zlib.decompressobj(wbits=31)
+    try:
+        for start in range(0, len(data), INFLATED_AT_ONCE):
+            part = data[start : start + INFLATED_AT_ONCE]
+            out.append(member.decompress(part))
+            if member.eof:
+                return b"".join(out), start + len(part) - len(member.unused_data)
+    except zlib.error:
+        pass
+    return b"".join(out), 0
 
 
 def inflate(data: bytes) -> bytes:
-    """The content of gzip members one after the other, up to where they are damaged."""
-    out = []
-    while data:
-        member = zlib.decompressobj(wbits=31)
-        try:
-            for start in range(0, len(data), INFLATED_AT_ONCE):
-                out.append(member.decompress(data[start : start + INFLATED_AT_ONCE]))
-                if member.eof:
-                    data = member.unused_data + data[start + INFLATED_AT_ONCE :]
-                    break
-            else:
-                break
-        except zlib.error:
-            break
+    """The content of gzip members one after the other; after a damaged one, reading goes on at the next."""
+    out, at, view = [], 0, memoryview(data)
+    while 0 <= at < len(data):
+        content, size = _inflate_member(view[at:])
+        out.append(content)
+        at = at + size if size else data.find(MEMBER_START, at + 1)
     return b"".join(out)
 
 

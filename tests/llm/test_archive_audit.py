@@ -1,4 +1,7 @@
+import gzip
 import os
+import random
+import re
 
 import pytest
 
@@ -120,10 +123,25 @@ def test_compressed_replicas(spark, archive, tmp_path):
     assert sum(len(list(parse_records(d))) for d in files.values()) == len(rows)
 
 
-def test_damaged_compressed_data_is_read_as_far_as_possible():
-    import gzip
+def test_reading_goes_on_after_a_damaged_member(spark, archive, tmp_path):
+    """The packed data of one record in the middle of a file is deliberately overwritten."""
+    _, rows = archive
+    records = spark.createDataFrame([r for r in rows if r[0]], "record_id long, uri string, content string").coalesce(1)
+    write_archive(records, str(tmp_path / "whole"), compressed=True)
+    (name,) = (n for n in os.listdir(tmp_path / "whole") if n.startswith("part"))
+    with open(tmp_path / "whole" / name, "rb") as file:
+        data = file.read()
+    assert gzip.decompress(data) == inflate(data)
+    starts = [m.start() for m in re.finditer(b"\x1f\x8b\x08", data)]
+    at = starts[150] + 30
+    replica = copy(tmp_path / "whole", tmp_path / "damaged", lambda _, d: d[:at] + b"\xff" * 20 + d[at + 20 :])
+    expected = list(parse_records(inflate(data)))[150][2]
+    assert [r.record_id for r in audit(spark, str(tmp_path / "whole"), replica).collect()] == [expected]
 
-    data = bytes(range(256)) * 400
+
+def test_damaged_compressed_data_is_read_as_far_as_possible():
+    data = random.Random(6).randbytes(100_000)
     packed = gzip.compress(data) + gzip.compress(b"more")
     assert inflate(packed) == data + b"more"
-    assert data.startswith(inflate(packed[:200] + b"\xff" * 40 + packed[240:])[:256])
+    damaged = inflate(packed[:50_000] + packed[50_100:])
+    assert damaged.endswith(b"more") and damaged.startswith(data[:40_000])

@@ -14,9 +14,9 @@ hold a large share of them all.  Three steps keep that bounded:
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from matchline.functions.columns import micros_since_epoch
 from matchline.operators.quotes import usable_pre_game
 
 SLICE_ROWS = 100_000
+BEFORE_ALL = -(2**62)
 MOVES = "book_id bigint, moves_behind bigint, followed bigint, latency_us bigint"
 
 
@@ -71,36 +72,43 @@ def _median(ordered: list[float]) -> float:
     return ordered[half] if len(ordered) % 2 else (ordered[half - 1] + ordered[half]) / 2
 
 
-def _replay(rows: pd.DataFrame) -> pd.DataFrame:
-    """One slice of one game: how often each book was behind a move, and how it followed."""
-    rows = rows.sort_values(["carried", "at"], ascending=[False, True])
-    books, who = np.unique(rows["book_id"], return_inverse=True)
-    line, next_line = np.full(len(books), np.nan), np.full(len(books), np.nan)
-    next_at = np.zeros(len(books), np.int64)
-    behind, followed, latency = (np.zeros(len(books), np.int64) for _ in range(3))
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replays slice after slice, rows in order: how often each book was behind a move, and how it followed."""
+    totals: dict[int, list[int]] = {}
+    books: dict[int, tuple] = {}
     ordered: list[float] = []
-    # Carried lines hold when the slice begins, so they share one instant before all others.
-    times = np.where(rows["carried"], np.iinfo(np.int64).min, rows["at"]).tolist()
-    events = list(zip(who.tolist(), times, rows["line"].tolist(), rows["next_at"].fillna(0).astype("int64").tolist(), rows["next_line"].tolist()))
-    market = None
-    for i, (book, at, new, after, new_after) in enumerate(events):
-        if not np.isnan(line[book]):
-            del ordered[bisect_left(ordered, line[book])]
-        insort(ordered, new)
-        line[book], next_at[book], next_line[book] = new, after, np.nan if new_after is None else new_after
-        if i + 1 < len(events) and events[i + 1][1] == at:
-            continue
+    part, moment, market = None, None, None
+
+    def settle() -> None:
+        """Compare the market after an instant with the one before it."""
+        nonlocal market
         now = _median(ordered)
         if market is not None and now != market:
             way = 1 if now > market else -1
-            late = (now - line) * way > 0
-            follows = late & ((next_line - line) * way > 0)
-            behind += late
-            followed += follows
-            latency[follows] += next_at[follows] - at
+            for book, (line, next_at, next_line) in books.items():
+                if (now - line) * way > 0:
+                    found = totals.setdefault(book, [0, 0, 0])
+                    found[0] += 1
+                    if next_line is not None and (next_line - line) * way > 0:
+                        found[1] += 1
+                        found[2] += next_at - moment
         market = now
-    out = pd.DataFrame({"book_id": books, "moves_behind": behind, "followed": followed, "latency_us": latency})
-    return out[out["moves_behind"] > 0]
+
+    for batch in batches:
+        for game, piece, at, book, line, next_at, next_line in zip(*(column.to_pylist() for column in batch.columns)):
+            if ordered and ((game, piece) != part or at != moment):
+                settle()
+            if (game, piece) != part:
+                books, ordered, part, market = {}, [], (game, piece), None
+            if book in books:
+                del ordered[bisect_left(ordered, books[book][0])]
+            insort(ordered, line)
+            books[book], moment = (line, next_at, next_line), at
+    if ordered:
+        settle()
+    rows = [(book, *found) for book, found in totals.items()]
+    columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4
+    yield pa.RecordBatch.from_arrays(columns, ["book_id", "moves_behind", "followed", "latency_us"])
 
 
 def book_line_latency(quotes: DataFrame, books: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -108,11 +116,14 @@ def book_line_latency(quotes: DataFrame, books: DataFrame, slice_rows: int = SLI
     changes = line_changes(quotes, slice_rows).checkpoint()
     ends = changes.groupBy("game_id").agg(F.max("slice").alias("end"))
     until = F.coalesce("next_slice", "end")
+    held = ["book_id", "line", "next_at", "next_line"]
     carried = changes.join(ends, "game_id").where(until > F.col("slice")).select(
-        "game_id", "book_id", F.explode(F.sequence(F.col("slice") + 1, until)).alias("slice"), "at", "line", "next_at", "next_line", F.lit(True).alias("carried")
+        # Carried lines hold when the slice begins: they share one instant before all others.
+        "game_id", F.explode(F.sequence(F.col("slice") + 1, until)).alias("slice"), F.lit(BEFORE_ALL).alias("at"), *held
     )
-    rows = changes.drop("next_slice").withColumn("carried", F.lit(False)).unionByName(carried)
-    moves = rows.groupBy("game_id", "slice").applyInPandas(_replay, MOVES)
+    rows = changes.select("game_id", "slice", "at", *held).unionByName(carried)
+    in_order = rows.repartition("game_id", "slice").sortWithinPartitions("game_id", "slice", "at")
+    moves = in_order.mapInArrow(_replay, MOVES)
     totals = moves.groupBy("book_id").agg(*(F.sum(c).alias(c) for c in ("moves_behind", "followed", "latency_us")))
     names = books.select("book_id", "book_name")
     mean = F.when(F.col("followed") > 0, F.col("latency_us") / 1e6 / F.col("followed"))

@@ -167,14 +167,6 @@ def coefficients(model: FittedModel, features: Sequence[str] = FEATURES) -> list
     return rows
 
 
-def l2_norm(model: FittedModel) -> float:
-    """|w| of the weights on population-standardised features, intercept excluded."""
-    n = model.n_train
-    shrink = math.sqrt((n - 1) / n) if n > 1 else 1.0
-    ws = model.pipeline.stages[2].coefficients.toArray()
-    return float(math.sqrt(sum((w * shrink) ** 2 for w in ws)))
-
-
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     """Predicted versus observed home-win rate per probability band (p = 1 in the top band)."""
     band = F.least(F.floor(F.col("p_home") * bands).cast("int"), F.lit(bands - 1))

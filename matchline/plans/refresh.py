@@ -102,10 +102,14 @@ def _model_exists(path: str) -> bool:
 
 
 def changed_seasons(new: DataFrame, old: DataFrame | None) -> list[int]:
-    """Seasons with a feature row that differs from the stored table (all on a first run)."""
+    """Seasons with a feature row that differs from the stored table (all on a first run).
+
+    A season that has left the schedule keeps its stored rows and does not count as changed.
+    """
     if old is None:
         return sorted(r["season"] for r in new.select("season").distinct().collect())
     cols = jobs.TRAINING_COLUMNS
+    old = old.join(new.select("season").distinct(), "season", "left_semi")
     diff = new.select(*cols).exceptAll(old.select(*cols)).union(old.select(*cols).exceptAll(new.select(*cols)))
     return sorted(r["season"] for r in diff.select("season").distinct().collect())
 

@@ -170,3 +170,16 @@ def test_command_line_train_and_predict(spark, sf, out_dir, capsys):
     out = capsys.readouterr().out
     assert "  ->  " in out and "Saved predictions to" in out
     assert any(n.startswith("week_2025_3_predictions_") for n in os.listdir(os.path.join(out_dir, "picks")))
+
+
+def test_a_season_that_left_the_schedule_is_no_change(spark):
+    from matchline.plans import refresh
+
+    rows = lambda *seasons: spark.createDataFrame(
+        [(season, *[week] * (len(jobs.TRAINING_COLUMNS) - 1)) for season, week in seasons],
+        ", ".join(f"{c} {'int' if c == 'season' else 'double'}" for c in sorted(jobs.TRAINING_COLUMNS, key=lambda c: c != "season")),
+    )
+    stored = rows((2022, 1.0), (2023, 1.0), (2024, 1.0))
+    assert refresh.changed_seasons(rows((2023, 1.0), (2024, 1.0)), stored) == []
+    assert refresh.changed_seasons(rows((2023, 1.0), (2024, 2.0), (2025, 1.0)), stored) == [2024, 2025]
+    assert refresh.changed_seasons(rows((2023, 1.0), (2024, 1.0)), None) == [2023, 2024]

@@ -5,7 +5,8 @@ and the difference of its two teams' ratings.  That is a sparse linear system wi
 equation per team: its games times its rating, less its opponents' ratings, is its total
 margin.  Conjugate gradients solve it for all seasons at once.  A step is one join of the
 pairings with the current residuals and one sum per team, so the work is spread like any
-other aggregate; only two numbers per season come back to steer the next step.
+other aggregate; only two numbers per season come back to steer the next step.  The joins
+are shuffled: broadcasting the residuals would pass them all through the driver at every step.
 
 Teams that no chain of games links have no common scale.  Starting from zero, the steps
 never leave the space in which each linked group's ratings add up to zero, which is the
@@ -35,7 +36,7 @@ def pairings(played: DataFrame) -> DataFrame:
 def _opponents_sum(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Per team the sum of its opponents' values, once per game."""
     of_opponent = values.select("season", F.col("team").alias("opp"), F.col(name).alias("_value"))
-    return pairs.join(of_opponent, ["season", "opp"]).groupBy(*KEY).agg(F.sum(F.col("games") * F.col("_value")).alias("_sum"))
+    return pairs.join(of_opponent.hint("merge"), ["season", "opp"]).groupBy(*KEY).agg(F.sum(F.col("games") * F.col("_value")).alias("_sum"))
 
 
 def _per_season(values: dict[int, float]) -> Column:
@@ -56,7 +57,7 @@ def team_power_ratings(played: DataFrame, max_steps: int = 500) -> DataFrame:
     for _ in range(max_steps):
         # ``ahead`` is the system applied to what is left of the margins.
         opponents = _opponents_sum(pairs, state, "left")
-        state = state.join(opponents, KEY).withColumn("ahead", F.col("games") * F.col("left") - F.col("_sum")).drop("_sum").checkpoint()
+        state = state.join(opponents.hint("merge"), KEY).withColumn("ahead", F.col("games") * F.col("left") - F.col("_sum")).drop("_sum").checkpoint()
         sums = state.groupBy("season").agg(F.sum(F.col("left") ** 2).alias("left"), F.sum(F.col("left") * F.col("ahead")).alias("ahead"))
         open_seasons = {}
         for season, left, ahead in sums.collect():
@@ -80,6 +81,6 @@ def team_power_ratings(played: DataFrame, max_steps: int = 500) -> DataFrame:
         state = moved.withColumn("rating", F.col("rating") + a * F.col("step")).withColumn("left", F.col("left") - a * F.col("image"))
     else:
         raise RuntimeError(f"ratings did not converge in {max_steps} steps")
-    return state.join(_opponents_sum(pairs, state, "rating"), KEY).select(
+    return state.join(_opponents_sum(pairs, state, "rating").hint("merge"), KEY).select(
         *KEY, "games", (F.col("total") / F.col("games")).alias("avg_margin"), (F.col("_sum") / F.col("games")).alias("opponent_rating"), "rating"
     )

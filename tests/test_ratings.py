@@ -42,3 +42,10 @@ def test_sample_tables(spark, sf):
     played = spark.read.parquet(f"{sf}/schedules.parquet").where("game_type = 'REG' AND NOT isnan(home_score) AND home_score IS NOT NULL AND away_score IS NOT NULL AND NOT isnan(away_score)")
     games = [tuple(r) for r in played.select("game_id", "season", "home_team", "away_team", "home_score", "away_score").collect()]
     check(reports.team_power_ratings(spark, sf).collect(), games)
+
+
+def test_no_step_broadcasts_the_teams(spark):
+    games = [("a", 1, "A", "B", 7.0, 0.0), ("b", 1, "B", "C", 3.0, 0.0)]
+    ratings = team_power_ratings(spark.createDataFrame(games, GAME))
+    assert len(ratings.collect()) == 3
+    assert "Broadcast" not in ratings._jdf.queryExecution().executedPlan().toString()

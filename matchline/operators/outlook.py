@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Played-out seasons per league; a chance is then within 0.011 of the true one in 99.8 % of cases.
 SEASONS_PLAYED_OUT = 20_000
+#: Played-out seasons of a league in one group, which holds one number per team for each.
+SEASONS_AT_ONCE = 5_000
+
+P1, P2, P3, P5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+
 
+def _uniform(seed: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to below 1 by xxHash64 of the trials; they depend on game and trial alone, so a lost task draws the same again."""
+    mixed = seed + P5 + np.uint64(4) ^ trials * P1
+    mixed = (mixed << np.uint64(23) | mixed >> np.uint64(41)) * P2 + P3
+    mixed = (mixed ^ mixed >> np.uint64(33)) * P2
+    mixed = (mixed ^ mixed >> np.uint64(29)) * P3
+    return ((mixed ^ mixed >> np.uint64(32)) >> np.uint64(11)) * 2.0**-53
 
-def _uniform(*keys: Column) -> Column:
-    """A number from 0 to below 1 that depends on the keys alone, so that a lost task draws the same again."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 11) * F.lit(2.0**-53)
+
+def _shares(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the seasons from ``first`` to ``last`` each team of a league finishes top, shared places as fractions."""
+    rows = pa.Table.from_batches(batches)
+    league, first, last = key
+    trials = np.arange(first.as_py(), last.as_py() + 1, dtype=np.uint64)
+    standing = np.asarray(rows.column("seed").is_null())
+    teams = rows.column("home_team").filter(pa.array(standing)).to_pylist()
+    row_of = {team: row for row, team in enumerate(teams)}
+    wins = np.repeat(rows.column("wins").to_numpy()[standing].astype(np.int32)[:, None], len(trials), axis=1)
+    coming = rows.filter(pa.array(~standing)).select(["home_team", "away_team", "seed", "p_home"])
+    for home, away, seed, p_home in zip(*(c.to_pylist() for c in coming.columns)):
+        home_won = _uniform(np.array([seed]).view(np.uint64), trials) < (p_home or 0.0)
+        wins[row_of[home]] += home_won
+        wins[row_of[away]] += ~home_won
+    top = wins == wins.max(axis=0)
+    yield pa.RecordBatch.from_arrays([pa.array([league.as_py()] * len(teams), pa.string()), pa.array(teams, pa.string()), pa.array(top @ (1 / top.sum(axis=0)))], ["league", "team", "share"])
 
 
 def season_outlook(games: DataFrame, trials: int = SEASONS_PLAYED_OUT) -> DataFrame:
@@ -29,17 +59,13 @@ def season_outlook(games: DataFrame, trials: int = SEASONS_PLAYED_OUT) -> DataFr
     ).checkpoint()
 
     left = table.groupBy("league").agg(F.when(F.sum("games_left") > 0, trials).otherwise(1).alias("trials"))
-    trial = F.explode(F.sequence(F.lit(1), F.col("trials"))).alias("trial")
-    so_far = table.join(left, "league").select("league", "team", "wins", trial)
-    winner = F.when(_uniform(F.col("game_id"), F.col("trial")) < F.col("p_home"), F.col("home_team")).otherwise(F.col("away_team"))
-    drawn = (
-        games.where(margin.isNull()).withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-        .select("league", winner.alias("team"), F.lit(1).cast("bigint").alias("wins"), "trial")
-    )
-    ends = so_far.unionByName(drawn).groupBy("league", "trial", "team").agg(F.sum("wins").alias("wins"))
-    season = Window.partitionBy("league", "trial")
-    first = ends.withColumn("top", F.col("wins") == F.max("wins").over(season)).where("top")
-    shares = first.withColumn("share", 1 / F.count(F.lit(1)).over(season)).groupBy("league", "team").agg(F.sum("share").alias("share"))
+    standing = table.selectExpr("league", "team AS home_team", "NULL AS away_team", "wins", "NULL AS seed", "NULL AS p_home")
+    coming = games.where(margin.isNull()).selectExpr("league", "home_team", "away_team", "NULL AS wins", "xxhash64(game_id) AS seed", "p_home")
+    # Every group gets the league's table and coming games, and plays out its own share of the seasons.
+    lots = left.select("league", F.explode(F.sequence(F.lit(1), "trials", F.lit(SEASONS_AT_ONCE))).alias("first"), "trials")
+    lots = lots.select("league", "first", F.least(F.col("first") + SEASONS_AT_ONCE - 1, "trials").alias("last"))
+    played_out = standing.unionByName(coming).join(lots, "league").groupBy("league", "first", "last")
+    shares = played_out.applyInArrow(_shares, "league string, team string, share double").groupBy("league", "team").agg(F.sum("share").alias("share"))
     chance = F.coalesce(F.col("share") / F.col("trials"), F.lit(0.0))
     return table.join(left, "league").join(shares, ["league", "team"], "left").select(
         "league", "team", "wins", "games_left", (F.col("wins") + F.col("to_come")).alias("expected_wins"), chance.alias("top_chance")

@@ -38,6 +38,13 @@ def test_outlook_matches_all_possible_ends(spark):
     assert sum(r.top_chance for r in got.values()) == pytest.approx(2.0)
 
 
+def test_played_out_seasons_are_not_shuffled(spark):
+    rows = [("L", "g1", "a", "b", None, None, 0.7), ("L", "g2", "b", "a", 3.0, 1.0, 0.5)]
+    got = outlook.season_outlook(spark.createDataFrame(rows, GAMES))
+    assert {r.team: r.top_chance for r in got.collect()} == {"a": pytest.approx(0.35, abs=0.01), "b": pytest.approx(0.65, abs=0.01)}
+    assert "trial#" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_elo_ratings_match_a_plain_replay(spark, sf):
     games = canonical.schedule(Tables(spark, sf).schedules)
     rating, want = defaultdict(lambda: 1500.0), {}

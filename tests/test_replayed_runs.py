@@ -32,3 +32,11 @@ def test_features_match_tables_cut_at_the_time_of_the_run(spark, sf):
                 assert row[c] == pytest.approx(w[c]), (run.run, w.game_id, c)
             seen += 1
     assert seen == len(got) > 0 and any(r.home_recent_win_pct_3 for r in got.values())
+
+
+def test_frame_of_some_games_keeps_their_history(spark, sf):
+    t = Tables(spark, sf)
+    whole = feat.training_frame(t.schedules, t.betting_lines, t.teams, 2024, 2025).checkpoint()
+    some = whole.where("season = 2025 AND week = 9")
+    frame = feat.training_frame(t.schedules, t.betting_lines, t.teams, 2024, 2025, only=some.select("game_id"))
+    assert sorted(frame.collect()) == sorted(some.collect()) and some.count() > 0

@@ -191,7 +191,11 @@ def quote_checks(quotes: DataFrame, games: DataFrame, books: DataFrame) -> DataF
 
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid quotes, one row per distinct quote id; quarantined rows with their failed checks)."""
-    valid = distinct_quotes(checked.where(F.size("failed_checks") == 0)).select(*QUOTE_COLUMNS)
+    """(valid quotes, one row per distinct quote id; quarantined rows with their failed checks).
+
+    Few quotes are copies, so the rows are dealt out by quote id first: reducing them before
+    the shuffle as well would sort the whole feed once more and remove next to nothing.
+    """
+    valid = distinct_quotes(checked.where(F.size("failed_checks") == 0).select(*QUOTE_COLUMNS).repartition("quote_id"))
     bad = checked.where(F.size("failed_checks") > 0)
     return valid, bad

@@ -110,7 +110,8 @@ def changed_seasons(new: DataFrame, old: DataFrame | None) -> list[int]:
         return sorted(r["season"] for r in new.select("season").distinct().collect())
     cols = jobs.TRAINING_COLUMNS
     old = old.join(new.select("season").distinct(), "season", "left_semi")
-    diff = new.select(*cols).exceptAll(old.select(*cols)).union(old.select(*cols).exceptAll(new.select(*cols)))
+    both = new.select(*cols, F.lit(1).alias("_n")).union(old.select(*cols, F.lit(-1).alias("_n")))
+    diff = both.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n != 0")
     return sorted(r["season"] for r in diff.select("season").distinct().collect())
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from matchline.llm import passage_dedup
-from matchline.llm.common import KEYS, with_keys
+from matchline.llm.common import KEYS, RunTables, with_keys
 from matchline.llm.passage_dedup import cut_repeated_passages, drop_repeated_passages, passage_report
 
 LENGTH = 100
@@ -52,6 +52,42 @@ def test_crowded_anchors(make_docs, passages, monkeypatch):
     check(make_docs(passages), passages)
 
 
+def test_a_crowded_passage_takes_few_rows_per_quote(spark, make_docs, monkeypatch):
+    """Made-up texts that quote one passage: rows are joined per block of windows around its edges, not per window."""
+    monkeypatch.setattr(passage_dedup, "CROWDED", 50)
+    rng = random.Random(5)
+    unique = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    quoted = unique(600)
+    pairs = [(i, unique(300) + quoted + unique(300)) for i in range(200)]
+    saved, save = Counter(), RunTables.save
+
+    def count(tables, df, name):
+        out = save(tables, df, name)
+        saved[name] = max(saved[name], out.count())
+        return out
+
+    monkeypatch.setattr(RunTables, "save", count)
+    check(make_docs(pairs), pairs, 400)
+    assert saved["chunks"] >= 400 and max(saved.values()) < 15 * saved["chunks"]
+
+
+def test_equal_surroundings_are_compared_once(make_docs, monkeypatch):
+    """Made-up texts of a line that is repeated many times: their number of compared chunks doesn't grow with the repeats."""
+    line = "All rights reserved by the made-up company, 12 Example Road, and its many partners. "
+    pairs = [(i, f"{i} start " + line * 40 + f" end {i}") for i in range(30)]
+    chunks, save = [], RunTables.save
+
+    def count(tables, df, name):
+        out = save(tables, df, name)
+        if name == "chunks":
+            chunks.append(out.count())
+        return out
+
+    monkeypatch.setattr(RunTables, "save", count)
+    check(make_docs(pairs), pairs)
+    assert 0 < chunks[0] < 200
+
+
 def left_over(docs, pairs, length):
     """What stays of each text when a byte goes that is in a window which occurs earlier in the order of the row keys."""
     order = {r.doc_id: (r[KEYS[0]], r[KEYS[1]]) for r in with_keys(docs).collect()}

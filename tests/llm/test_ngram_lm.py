@@ -1,4 +1,5 @@
 import math
+import os
 import re
 from collections import Counter
 from zlib import crc32
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchline.llm.common import RunTables
-from matchline.llm.ngram_lm import END, START, Scorer, _discounts, language_model_report, language_model_scores, train, word_hashes
+from matchline.llm.ngram_lm import END, START, Scorer, _discounts, _squeeze, _unsqueeze, language_model_report, language_model_scores, train, word_hashes
 
 
 def tokens(text):
@@ -32,6 +33,23 @@ def test_probabilities_add_up_to_one(spark, make_docs):
     tables.remove()
 
 
+def test_the_model_takes_few_bytes_per_ngram(spark, make_docs):
+    # Random words made up for the test, so that nearly all pairs and triples differ.
+    words = np.random.default_rng(7).integers(0, 5000, (1000, 200)).astype(str)
+    tables = RunTables(spark, "test-model-size")
+    model = train(tables, make_docs([(i, " ".join(row)) for i, row in enumerate(words)]).select("text"))
+    size = sum(os.path.getsize(os.path.join(model.folder, name)) for name in os.listdir(model.folder))
+    tables.remove()
+    assert model.pairs > 195_000 and size < 20 * model.pairs
+
+
+def test_blocks_of_rows_are_restored():
+    rows = np.unique(np.random.default_rng(7).integers(0, 6, (500, 4)).astype(np.uint64), axis=0)
+    rows[-1, 0] = np.iinfo(np.uint64).max
+    for part in (rows, rows[:1]):
+        assert (_unsqueeze(_squeeze(part), *part.shape) == part).all()
+
+
 def plain_score(texts, text, order):
     """The log10 probability of ``text`` from dictionaries of all n-grams."""
 
